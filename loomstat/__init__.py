@@ -13,3 +13,11 @@ DataFrame API so that Catalyst can prune, push down and plan it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (Arrow batch functions) are pickled by
+# value, so executors need only NumPy, pandas and PyArrow, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
