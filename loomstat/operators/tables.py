@@ -82,6 +82,21 @@ class TableStore:
         if not self.exists(spec.name):
             self.write(spec, self.spark.createDataFrame([], spec.schema))
 
+    def read_before(self, spec: TableSpec, version: int) -> DataFrame:
+        """The latest committed snapshot numbered below ``version`` (empty if none)."""
+        older = [v for v in self.versions(spec.name) if v < version]
+        if not older:
+            return self.spark.createDataFrame([], spec.schema)
+        path = f"{self.table_dir(spec.name)}/v{older[-1]:06d}"
+        return self.spark.read.schema(spec.schema).parquet(path)
+
+    def write_version(self, spec: TableSpec, df: DataFrame, version: int) -> str:
+        """Commit ``df`` as snapshot ``version``, replacing an earlier try of it."""
+        path = f"{self.table_dir(spec.name)}/v{version:06d}"
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        df.select(*cols).write.mode("overwrite").parquet(path)
+        return path
+
     def write(self, spec: TableSpec, df: DataFrame) -> str:
         """Commit ``df`` as the next snapshot; the old one stays readable."""
         versions = self.versions(spec.name)
