@@ -49,3 +49,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a landed input table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but computes the plan a single time and
+    keeps the result columnar.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
