@@ -8,14 +8,20 @@ set explicitly on both the write and the read side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# NULL is written as an empty unquoted field and the empty string as "".  On
+# read, Spark would turn both into the same text, so a quoted empty field is
+# read as this marker (a NUL character cannot occur in the landed text) and
+# mapped back to the empty string.
+EMPTY_MARKER = "\u0000empty\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -31,12 +37,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_csv`."""
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
