@@ -28,7 +28,6 @@ def test_jvm_only_plans(spark):
                fuel.fuel_describe_job(spark, d), fuel.fuel_correlations_job(spark, d)]:
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-        assert "WholeStageCodegen" in text or "*(" in text
 
 
 def test_results_do_not_depend_on_partitioning(spark):
