@@ -25,16 +25,21 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+PENDING = "_PENDING"
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, jpath = _fs(spark, table_dir)
     if not fs.exists(jpath):
         return []
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     versions = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            done = fs.exists(Path(status.getPath(), "_SUCCESS"))
+            pending = fs.exists(Path(status.getPath(), PENDING))
+            if done and not pending:
                 versions.append(int(name[1:]))
     return sorted(versions)
 
@@ -97,6 +102,36 @@ class TableStore:
         df.select(*cols).write.mode("overwrite").parquet(path)
         return path
 
+    def _next_path(self, spec: TableSpec) -> str:
+        fs, jpath = _fs(self.spark, self.table_dir(spec.name))
+        used = []
+        if fs.exists(jpath):
+            used = [int(st.getPath().getName()[1:]) for st in fs.listStatus(jpath)
+                    if st.getPath().getName()[1:].isdigit()]
+        return f"{self.table_dir(spec.name)}/v{(max(used) + 1 if used else 0):06d}"
+
+    def stage(self, spec: TableSpec, df: DataFrame) -> str:
+        """Write ``df`` as a snapshot that readers ignore until :meth:`commit`.
+
+        The pending marker is created before the data is written, so a crash
+        at any point leaves nothing visible.
+        """
+        path = self._next_path(spec)
+        fs, jpath = _fs(self.spark, path)
+        fs.mkdirs(jpath)
+        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, PENDING), True).close()
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        df.select(*cols).write.mode("append").parquet(path)
+        return path
+
+    def read_staged(self, spec: TableSpec, path: str) -> DataFrame:
+        return self.spark.read.schema(spec.schema).parquet(path)
+
+    def commit(self, path: str) -> None:
+        """Make a staged snapshot visible by removing its pending marker."""
+        fs, jpath = _fs(self.spark, path)
+        fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, PENDING), False)
+
     def write(self, spec: TableSpec, df: DataFrame) -> str:
         """Commit ``df`` as the next snapshot; the old one stays readable."""
         versions = self.versions(spec.name)

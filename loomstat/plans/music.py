@@ -644,17 +644,19 @@ def refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
         "artist_genres_mapping": insert_ignore(
             stored["artist_genres_mapping"], batch["artist_genres_mapping"], ARTIST_GENRES.key),
     }
-    report = constraint_violations(spark, merged, SPECS, NON_BLOCKING)
+    # each merged table is computed once, into a snapshot readers do not see yet
+    staged = {spec.name: store.stage(spec, merged[spec.name]) for spec in TABLE_ORDER}
+    written = {spec.name: store.read_staged(spec, staged[spec.name]) for spec in TABLE_ORDER}
+    report = constraint_violations(spark, written, SPECS, NON_BLOCKING)
     blocking = report.where("blocking").collect()
     if blocking:
         raise MusicLoadError(
             "load aborted, blocking constraint violations: "
             + "; ".join(f"{r.table_name}.{r.column_name} {r.rule} x{r.violations}" for r in blocking)
         )
-    counts = []
-    for spec in TABLE_ORDER:
-        path = store.write(spec, merged[spec.name])
-        counts.append((spec.name, spark.read.parquet(path).count()))
+    for spec in TABLE_ORDER:  # parents first
+        store.commit(staged[spec.name])
+    counts = [(spec.name, written[spec.name].count()) for spec in TABLE_ORDER]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

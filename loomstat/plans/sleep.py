@@ -117,12 +117,17 @@ def levels(cleaned: DataFrame) -> DataFrame:
 
 
 def level_lists(cleaned: DataFrame) -> dict[str, list[str]]:
-    """Sorted levels per categorical column (small lists, collected)."""
-    rows = levels(cleaned).collect()
+    """Sorted levels per categorical column: the names of the indicator columns.
+
+    Distinct values are reduced on the executors; only the level lists reach
+    the driver, sorted there in code-point order (as Spark orders strings).
+    """
+    long = cleaned.select(*CATEGORICAL).unpivot([], CATEGORICAL, "variable", "value") \
+        .where(F.col("value").isNotNull()).distinct()
     out: dict[str, list[str]] = {c: [] for c in CATEGORICAL}
-    for r in sorted(rows, key=lambda r: (r["variable"], r["code"])):
+    for r in long.collect():
         out[r["variable"]].append(r["value"])
-    return out
+    return {c: sorted(v, key=lambda x: x.encode("utf-8")) for c, v in out.items()}
 
 
 def dummy_name(col: str, value: str) -> str:
@@ -145,16 +150,26 @@ def feature_columns(encoded: DataFrame) -> list[str]:
 
 
 def encoded_correlation(encoded: DataFrame) -> DataFrame:
+    """Pearson correlation of every ordered pair of encoded columns.
+
+    Each row emits one (pair, x, y) entry per unordered pair where both values
+    are present; ``corr`` per pair is a partial aggregate, so each task sends at
+    most one small buffer per pair to the shuffle, however many rows it read.
+    """
     cols = feature_columns(encoded) + ["target"]
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     dbl = encoded.select(*[F.col(f"`{c}`").cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
     idx = {c: i for i, c in enumerate(cols)}
-    agg = dbl.agg(*[F.corr(f"v{idx[a]}", f"v{idx[b]}").alias(f"r{t}") for t, (a, b) in enumerate(pairs)])
-    arr = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"r{t}").alias("r"))
-                    for t, (a, b) in enumerate(pairs)])
-    half = agg.select(F.explode(arr).alias("p")).select("p.x", "p.y", "p.r")
-    both = half.unionByName(half.select(F.col("y").alias("x"), F.col("x").alias("y"), "r"))
-    return both.select("x", "y", "r", correlation_strength(F.col("r")).alias("strength"))
+    entries = F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"v{idx[a]}").alias("a"), F.col(f"v{idx[b]}").alias("b"))
+                        for t, (a, b) in enumerate(pairs)])
+    long = dbl.select(F.explode(entries).alias("e")).select("e.t", "e.a", "e.b")
+    r = long.groupBy("t").agg(F.corr("a", "b").alias("r"))
+    names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
+    named = r.select(F.element_at(names, F.col("t") + 1).alias("p"), "r")
+    both = named.select(F.explode(F.array(
+        F.struct(F.col("p.x").alias("x"), F.col("p.y").alias("y"), F.col("r").alias("r")),
+        F.struct(F.col("p.y").alias("x"), F.col("p.x").alias("y"), F.col("r").alias("r")))).alias("o"))
+    return both.select("o.x", "o.y", "o.r", correlation_strength(F.col("o.r")).alias("strength"))
 
 
 # ---------------------------------------------------------------------------

@@ -66,3 +66,19 @@ def test_cross_val_accuracy_means(scaled):
     assert (summary["accuracy"] >= 0.85).all()
     per_fold = out[out["fold"].notna()]
     assert per_fold.groupby("model").size().eq(10).all()
+
+
+def test_encoded_correlation_matches_pandas(spark):
+    enc = sleep.one_hot(sleep._cleaned(spark, data_dir("sf0.01")))
+    got = {(r.x, r.y): r.r for r in sleep.encoded_correlation(enc).collect()}
+    pdf = enc.drop("person_id").toPandas().astype(float)
+    want = pdf.corr(min_periods=2)
+    cols = list(pdf.columns)
+    assert len(got) == len(cols) * (len(cols) - 1)
+    for (x, y), r in got.items():
+        w = want.loc[x, y]
+        if pdf[x].std() == 0 or pdf[y].std() == 0:
+            assert r is None
+        else:
+            assert abs(r - w) < 1e-9
+            assert got[(y, x)] == r
