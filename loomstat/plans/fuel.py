@@ -300,7 +300,8 @@ def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame
     and exp(mean) of log(x - loc); loc is searched on a log-spaced grid of
     distances below the minimum and refined around the best candidate.
     """
-    mpg = full.select(F.col("mpg").cast("double").alias("v")).where(F.col("v").isNotNull())
+    # the search passes over one double column several times: keep it cached
+    mpg = full.select(F.col("mpg").cast("double").alias("v")).where(F.col("v").isNotNull()).cache()
     mm = mpg.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = mm["lo"], mm["hi"]
     span = max(hi - lo, 1e-9)
@@ -312,6 +313,7 @@ def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame
         best = prof[0] if best is None or prof[0][1] > best[1] else best
         d0 = lo - best[0]
         dists = [d for d in np.geomspace(d0 * 4, d0 / 4, grid) if d <= span]
+    mpg.unpersist()
     loc, ll, shape, scale = best
     h = _mpg_bins(full)
     run = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
