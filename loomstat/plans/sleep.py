@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.labels import correlation_strength
 from loomstat.operators.classify import binary_counts, exact_split, fit_binary, stratified_folds
 from loomstat.operators.ordinal import with_position
+from loomstat.session import materialize
 from loomstat.sources import landed
 
 CATEGORICAL = ["gender", "occupation", "bmi_category"]
@@ -264,16 +265,27 @@ def _cv_accuracy(rows: DataFrame, feats: list[str], kind: str, params: dict | No
 
 
 def cross_val_accuracy(scaled: DataFrame, k: int = 10, seed: int = SEED,
-                       params: dict[str, dict] | None = None) -> DataFrame:
-    """Stratified k-fold accuracy of each model on the training split."""
+                       params: dict[str, dict] | None = None, parallelism: int = 8) -> DataFrame:
+    """Stratified k-fold accuracy of each model on the training split.
+
+    The model x fold fits are independent Spark jobs, submitted from a thread
+    pool so the cluster runs them side by side.
+    """
     spark = scaled.sparkSession
     train = binary_rows(scaled).where(F.col("split") == "train").drop("split")
     feats = feature_columns(scaled)
-    folds = stratified_folds(train, "person_id", "target", k, seed).checkpoint()
-    rows = []
-    for kind in MODELS:
-        for f, acc in _cv_accuracy(train, feats, kind, (params or {}).get(kind), folds, k):
-            rows.append((kind, f, acc))
+    folds = stratified_folds(train, "person_id", "target", k, seed)
+    data = materialize(train.join(folds, on="person_id"), "sleep-cv-folds")
+
+    def one(task: tuple[str, int]) -> tuple[str, int, float]:
+        kind, f = task
+        model = _fit(kind, data.where(F.col("fold") != f).drop("fold"), feats, (params or {}).get(kind))
+        pred = model.score(data.where(F.col("fold") == f).drop("fold"))
+        acc = pred.agg(F.avg((F.col("predicted") == F.col("target")).cast("double"))).first()[0]
+        return kind, f, float(acc) if acc is not None else float("nan")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(one, [(kind, f) for kind in MODELS for f in range(k)]))
     per_fold = spark.createDataFrame(rows, "model string, fold int, accuracy double")
     summary = per_fold.groupBy("model").agg(F.avg("accuracy").alias("accuracy"),
                                             F.stddev_pop("accuracy").alias("deviation"))
@@ -321,35 +333,46 @@ def binary_metrics(scaled: DataFrame) -> DataFrame:
 SPLITS = [(0.4, 0.1), (0.3, 0.1), (0.2, 0.1), (0.1, 0.1)]  # (test, validation) shares
 
 
-def split_comparison(cleaned: DataFrame, encoded: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
-    """Models x splits x (cross-validation, validation, test) metrics."""
+def split_comparison(cleaned: DataFrame, encoded: DataFrame, k: int = 3, seed: int = SEED,
+                     parallelism: int = 6) -> DataFrame:
+    """Models x splits x (cross-validation, validation, test) metrics.
+
+    Each (split, model) pair is an independent set of Spark jobs; they are
+    submitted from a thread pool.
+    """
     spark = cleaned.sparkSession
-    feats = None
-    results = []
+    prepared = []
     for test, val in SPLITS:
         name = f"{round((1 - test - val) * 100)}/{round(val * 100)}/{round(test * 100)}"
-        scaled = minmax_scale(encoded, split(cleaned, test, val, seed)).checkpoint()
-        feats = feature_columns(scaled)
+        scaled = materialize(minmax_scale(encoded, split(cleaned, test, val, seed)), "sleep-split")
         rows = binary_rows(scaled)
         train = rows.where(F.col("split") == "train").drop("split")
-        folds = stratified_folds(train, "person_id", "target", k, seed).checkpoint()
-        for kind in MODELS:
-            accs = [a for _, a in _cv_accuracy(train, feats, kind, None, folds, k)]
-            results.append(spark.createDataFrame(
-                [(kind, name, "cross_validation", sum(accs) / len(accs))],
-                "model string, split string, phase string, accuracy double").select(
-                "model", "split", "phase", "accuracy",
-                *[F.lit(None).cast("double").alias(c) for c in ("precision", "recall", "f1")]))
-            model = _fit(kind, train, feats, None, seed)
-            for phase in ("validation", "test"):
-                pred = model.score(rows.where(F.col("split") == phase).drop("split"))
-                m = binary_counts(pred.select("target", "predicted"))
-                results.append(m.select(F.lit(kind).alias("model"), F.lit(name).alias("split"),
-                                        F.lit(phase).alias("phase"), "accuracy", "precision", "recall", "f1"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        folds = stratified_folds(train, "person_id", "target", k, seed)
+        cv_data = materialize(train.join(folds, on="person_id"), "sleep-split-folds")
+        prepared.append((name, feature_columns(scaled), rows, train, cv_data))
+
+    def metrics(pred: DataFrame) -> tuple:
+        m = binary_counts(pred.select("target", "predicted")).first()
+        return (m.accuracy, m.precision, m.recall, m.f1)
+
+    def one(task) -> list[tuple]:
+        (name, feats, rows, train, cv_data), kind = task
+        accs = []
+        for f in range(k):
+            model = _fit(kind, cv_data.where(F.col("fold") != f).drop("fold"), feats, None, seed)
+            pred = model.score(cv_data.where(F.col("fold") == f).drop("fold"))
+            accs.append(pred.agg(F.avg((F.col("predicted") == F.col("target")).cast("double"))).first()[0])
+        out = [(kind, name, "cross_validation", float(sum(accs) / len(accs)), None, None, None)]
+        model = _fit(kind, train, feats, None, seed)
+        for phase in ("validation", "test"):
+            out.append((kind, name, phase) + metrics(model.score(rows.where(F.col("split") == phase).drop("split"))))
+        return out
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(one, [(p, kind) for p in prepared for kind in MODELS]))
+    rows = [r for part in results for r in part]
+    return spark.createDataFrame(rows, "model string, split string, phase string, accuracy double, "
+                                       "precision double, recall double, f1 double")
 
 
 # ---------------------------------------------------------------------------
