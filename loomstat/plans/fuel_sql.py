@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fuel profiling and distribution jobs."""
+"""Expected-result SQL (DuckDB dialect) for the fuel profiling and distribution jobs."""
 
 from __future__ import annotations
 

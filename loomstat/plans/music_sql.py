@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the music jobs.
+"""Expected-result SQL (DuckDB dialect) for the music jobs.
 
 Each constant states what one job returns, over the landed tables registered
 as views under their own names.  The test suite runs them in DuckDB and

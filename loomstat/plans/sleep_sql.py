@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sleep cleaning and profiling jobs."""
+"""Expected-result SQL (DuckDB dialect) for the sleep cleaning and profiling jobs."""
 
 from __future__ import annotations
 

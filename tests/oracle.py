@@ -1,4 +1,4 @@
-"""Compare a Spark job with reference SQL run in DuckDB over the same folder."""
+"""Compare a Spark job with expected-result SQL run in DuckDB over the same folder."""
 
 from __future__ import annotations
 

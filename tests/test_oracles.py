@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables.
+"""Every job with expected-result SQL, compared with DuckDB over the same tables.
 
 Runs on the smallest scale and on the folder of odd rows (NULLs, repeated
 rows, repeated keys).
@@ -55,6 +55,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     d = data_dir(scale)
     compare(job(spark, d), sql, d)
