@@ -657,6 +657,17 @@ def _ckpt(spark: SparkSession) -> None:
     ensure_checkpoint_dir(spark)
 
 
+def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete cars parsed once and written below the shared folder.
+
+    Jobs that pass over the cars several times (scaling, positions, moments)
+    then read typed columns instead of re-parsing the text lines each time.
+    """
+    from loomstat.session import materialize
+    _ckpt(spark)
+    return materialize(complete(spark, data_dir), "complete-cars")
+
+
 def fuel_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(cars(spark, data_dir))
 
@@ -670,7 +681,6 @@ fuel_equal_width_histogram_job = _on_complete(equal_width_histogram)
 fuel_pair_grid_job = _on_complete(pair_grid)
 fuel_normal_fit_gap_job = _on_complete(normal_fit_gap)
 fuel_uniform_gap_job = _on_complete(uniform_gap)
-fuel_lognormal_fit_job = _on_complete(lognormal_fit)
 fuel_normal_probabilities_job = _on_complete(normal_probabilities)
 fuel_ols_fit_job = _on_complete(ols_fit)
 fuel_ols_predict_job = _on_complete(ols_predict)
@@ -679,40 +689,36 @@ fuel_ordered_residuals_job = _on_complete(ordered_residuals)
 
 
 def fuel_formula_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return formula_comparison(complete(spark, data_dir))
+    return formula_comparison(_parsed_once(spark, data_dir))
 
 
 def fuel_bootstrap_ols_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return bootstrap_ols(complete(spark, data_dir))
+    return bootstrap_ols(_parsed_once(spark, data_dir))
 
 
 def fuel_coefficient_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return coefficient_decisions(complete(spark, data_dir))
+    return coefficient_decisions(_parsed_once(spark, data_dir))
 
 
 def fuel_repeated_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return repeated_cv(complete(spark, data_dir))
+    return repeated_cv(_parsed_once(spark, data_dir))
 
 
 def fuel_bootstrap_mean_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return bootstrap_mean_ci(complete(spark, data_dir))
+    return bootstrap_mean_ci(_parsed_once(spark, data_dir))
 
 
 def fuel_learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return learning_curve(complete(spark, data_dir))
+    return learning_curve(_parsed_once(spark, data_dir))
 
 
 def fuel_prediction_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return prediction_interval(complete(spark, data_dir))
+    return prediction_interval(_parsed_once(spark, data_dir))
+
+
+def fuel_lognormal_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lognormal_fit(_parsed_once(spark, data_dir))
 
 
 def fuel_lowess_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _ckpt(spark)
-    return lowess_smooth(complete(spark, data_dir))
+    return lowess_smooth(_parsed_once(spark, data_dir))
