@@ -138,3 +138,18 @@ def test_seeded_order_ignores_partitioning(spark):
     a = sorted(tuple(r) for r in df.select("k", seeded_order(1, "k").alias("h")).collect())
     b = sorted(tuple(r) for r in df.repartition(7).select("k", seeded_order(1, "k").alias("h")).collect())
     assert a == b and math.isclose(len(a), 50)
+
+
+def test_group_members_and_first_n_per_class(spark):
+    rows = [(i, i % 3, "test" if i % 4 else "train", [0.2, 0.3, 0.5], (i * 7) % 3) for i in range(1, 40)]
+    scores = spark.createDataFrame(rows, "image_id long, label int, split string, probabilities array<double>, "
+                                         "predicted int")
+    groups = {r.predicted: r for r in grain.group_members(scores).collect()}
+    for p, r in groups.items():
+        ids = sorted(i for i, _, _, _, q in rows if q == p)
+        assert r.image_ids == ids and r.n == len(ids)
+    chosen = grain.first_n_per_class(scores, n=3).collect()
+    for p in groups:
+        want = sorted(i for i, _, s, _, q in rows if q == p and s == "test")[:3]
+        got = [r.image_id for r in sorted((r for r in chosen if r.predicted == p), key=lambda r: r.rank)]
+        assert got == want
