@@ -35,7 +35,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     survey = landed.survey_responses(spark, d)
     a = music.genre_summary(music.clean_survey(survey))
     b = music.genre_summary(music.clean_survey(survey.repartition(13, "fav_genre")))
-    key = ["genre_id"]
     ra = {r.genre_id: r for r in a.collect()}
     rb = {r.genre_id: r for r in b.collect()}
     assert ra.keys() == rb.keys()
@@ -45,7 +44,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     cars = fuel.complete(spark, d)
     ca = {r.variable: r.q50 for r in fuel.describe(cars).collect()}
     cb = {r.variable: r.q50 for r in fuel.describe(cars.repartition(7)).collect()}
-    assert ca == cb and key
+    assert ca == cb
     pa = sorted(tuple(r) for r in fuel.kfold_assign(cars).collect())
     pb = sorted(tuple(r) for r in fuel.kfold_assign(cars.repartition(3, F.col("mpg"))).collect())
     assert pa == pb
