@@ -14,6 +14,7 @@ folder and run one step end to end.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -609,13 +610,16 @@ def refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     The matched catalogue rows feed five tables, so they are written once to
     the store (cutting their lineage) instead of being recomputed per table.
     """
-    for spec in TABLE_ORDER:
+    def create(spec: TableSpec) -> None:
         if spec is ARTISTS and not store.exists("artists"):
             store.write(ARTISTS, landed.artist_snapshot(spark, data_dir).select(
                 *ARTISTS.schema.fieldNames()))
         else:
             store.create_if_absent(spec)
 
+    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER)) as pool:
+        list(pool.map(create, TABLE_ORDER))
+
     b = build_music(spark, data_dir)
     matched_path = f"{store.root}/_work/matched_artists"
     b.artist_build.matched.write.mode("overwrite").parquet(matched_path)
@@ -644,8 +648,11 @@ def refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
         "artist_genres_mapping": insert_ignore(
             stored["artist_genres_mapping"], batch["artist_genres_mapping"], ARTIST_GENRES.key),
     }
-    # each merged table is computed once, into a snapshot readers do not see yet
-    staged = {spec.name: store.stage(spec, merged[spec.name]) for spec in TABLE_ORDER}
+    # each merged table is computed once, into a snapshot readers do not see
+    # yet; the seven writes are independent jobs, submitted side by side
+    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER)) as pool:
+        paths = pool.map(lambda spec: store.stage(spec, merged[spec.name]), TABLE_ORDER)
+        staged = {spec.name: path for spec, path in zip(TABLE_ORDER, paths)}
     written = {spec.name: store.read_staged(spec, staged[spec.name]) for spec in TABLE_ORDER}
     report = constraint_violations(spark, written, SPECS, NON_BLOCKING)
     blocking = report.where("blocking").collect()
