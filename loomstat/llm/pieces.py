@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,18 +39,12 @@ class PieceAutomaton:
             raise ValueError("the model changes more of a text than its spaces")
         ids = range(source.get_piece_size())
         self.byte_ids = np.full(256, source.unk_id(), dtype=np.int32)
-        self.texts: list[bytes] = []
         words = []
         for i in ids:
-            piece = source.id_to_piece(i)
             if source.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
-                self.texts.append(bytes([int(piece[3:5], 16)]))
-            elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
-                self.texts.append(b"")
-            else:
-                words.append((piece.encode(), i))
-                self.texts.append(piece.replace(MARK, " ").encode())
+                self.byte_ids[int(source.id_to_piece(i)[3:5], 16)] = i
+            elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
+                words.append((source.id_to_piece(i).encode(), i))
         self.scores = np.array([source.get_score(i) for i in ids], dtype=np.float64)
         self.lengths = np.zeros(len(ids), dtype=np.int64)
         for word, i in words:
@@ -164,16 +159,30 @@ class PieceAutomaton:
         marked = [" " + t if t else "" for t in texts]
         return [b"".join(v) for v in unit_values(self.units, marked, self.encode_units)]
 
-    def decode(self, ids: Sequence[int]) -> str:
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", errors="replace")
-        return text.removeprefix(" ")
 
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each piece spells: its text with spaces, its byte, or nothing for control pieces."""
+    from sentencepiece import SentencePieceProcessor
 
-def _automaton(docs: DataFrame, model_file: str | None):
+    source = SentencePieceProcessor(model_proto=model)
+    spelled = []
+    for i in range(source.get_piece_size()):
+        piece = source.id_to_piece(i)
+        silent = source.is_control(i) or source.is_unknown(i) or source.is_unused(i)
+        spelled.append(bytes([int(piece[3:5], 16)]) if source.is_byte(i) else
+                       b"" if silent else piece.replace(MARK, " ").encode())
+    return spelled
+
+
+def spell(spelled: list[bytes], ids: Sequence[int]) -> str:
+    """The text of a document's pieces, without the space that encoding puts before it."""
+    return b"".join(map(spelled.__getitem__, ids)).decode("utf-8", errors="replace").removeprefix(" ")
+
+
+def _shared_model(docs: DataFrame, model_file: str | None) -> tuple[str, Broadcast]:
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: kept(f"pieces-{path}", lambda: PieceAutomaton(model.value))
+        return path, docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
@@ -184,14 +193,15 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
     pieces.  ``model_file`` defaults to ``$TOKENIZER_DIR/piece_bpe_32k.model``
     and is read on the driver.  Repeated rows and null ids keep their rows.
     """
-    automaton = _automaton(docs, model_file)
+    path, model = _shared_model(docs, model_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = kept(f"pieces-{path}", lambda: PieceAutomaton(model.value))
         for batch in batches:
             offsets = flat_bytes(batch.column(1))[1]
             for a, b in slices(offsets, 1 << 21):
                 part = batch.slice(a, b - a)
-                ids = automaton().encode([t or "" for t in part.column(1).to_pylist()])
+                ids = automaton.encode([t or "" for t in part.column(1).to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], names=["id", "text", "pieces"])
@@ -204,13 +214,16 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, pieces_col: str = "pieces",
                   into: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its pieces spell; null pieces spell an empty text."""
-    automaton = _automaton(encoded, model_file)
+    path, model = _shared_model(encoded, model_file)
     at = encoded.columns.index(pieces_col)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = kept(f"spelled-{path}", lambda: piece_bytes(model.value))
         for batch in batches:
-            texts = [automaton().decode(ids or ()) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, into])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [spell(spelled, ids.as_py() or ()) for ids in part.column(at)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names, into])
 
     return encoded.mapInArrow(decoded, StructType([*encoded.schema.fields]).add(into, "string"))
