@@ -25,12 +25,14 @@ HASHES = 90
 BAND_VALUES = 6
 BANDS = 2 * HASHES // BAND_VALUES
 #: Rows of a band that follow a row in sorted order and are compared with it.
-NEIGHBOURS = 16
-#: Of 128 sampled signature bits, a pair at the threshold agrees on 118 on average, with a deviation of 3.
-LEAST_EQUAL_BITS = 103
+NEIGHBOURS = 12
+#: A bit of each signature value is kept; a pair at the threshold agrees on 166 of 180, with a deviation of 3.5.
+LEAST_EQUAL_BITS = 151
+#: Size of the bit table that keeps most texts without a likely partner out of a shuffle.
+FILTER_BITS = 1 << 27
 _MULTIPLIERS = np.random.default_rng(17).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
-_SKETCH = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>, orders array<long>, bits_a long, bits_b long"
+_SKETCH = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>, orders array<long>, bits array<long>"
 
 
 def min_max_signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -54,7 +56,9 @@ def _band_columns(signatures: np.ndarray) -> dict[str, np.ndarray]:
     for k in range(8):  # a byte of each of the values after the band: like documents sort side by side
         following = np.roll(mixed, -BAND_VALUES - k, axis=1)[:, ::BAND_VALUES]
         orders = (orders << np.uint64(8)) | (following >> np.uint64(56))
-    bits = np.packbits((mixed[:, :128] & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
+    single = np.zeros((len(mixed), 192), dtype=np.uint8)
+    single[:, :2 * HASHES] = mixed & np.uint64(1)
+    bits = np.packbits(single, axis=1).view(np.uint64)
     return {"bands": keys, "orders": orders, "bits": bits}
 
 
@@ -65,25 +69,22 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], WIDTH)
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             full = np.flatnonzero(sizes)
-            lists = {"bands": [None] * len(sets), "orders": [None] * len(sets)}
-            scalars = {k: np.zeros(len(sets), np.int64) for k in ("digest_a", "digest_b", "bits_a", "bits_b")}
+            lists = {name: [None] * len(sets) for name in ("bands", "orders", "bits")}
+            digests = np.zeros((2, len(sets)), np.int64)
             if len(full):
                 kept = [sets[i] for i in full]
                 found = _band_columns(min_max_signatures(kept))
                 for name in lists:
                     for i, row in zip(full.tolist(), found[name].view(np.int64)):
                         lists[name][i] = row
-                scalars["bits_a"][full], scalars["bits_b"][full] = found["bits"].view(np.int64).T
                 starts = np.cumsum([0, *map(len, kept[:-1])])
                 once = mix(np.concatenate(kept) + np.uint64(7))
-                scalars["digest_a"][full] = np.add.reduceat(once, starts).view(np.int64)
-                scalars["digest_b"][full] = np.add.reduceat(mix(once + np.uint64(11)), starts).view(np.int64)
+                digests[0, full] = np.add.reduceat(once, starts).view(np.int64)
+                digests[1, full] = np.add.reduceat(mix(once + np.uint64(11)), starts).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a).cast(pa.int64()), pa.array(sizes),
-                 pa.array(scalars["digest_a"]), pa.array(scalars["digest_b"]),
-                 pa.array(lists["bands"], pa.list_(pa.int64())), pa.array(lists["orders"], pa.list_(pa.int64())),
-                 pa.array(scalars["bits_a"]), pa.array(scalars["bits_b"])],
-                names=["id", "n_shingles", "digest_a", "digest_b", "bands", "orders", "bits_a", "bits_b"])
+                [batch.column(0).slice(a, b - a).cast(pa.int64()), pa.array(sizes), *map(pa.array, digests),
+                 *(pa.array(column, pa.list_(pa.int64())) for column in lists.values())],
+                names=["id", "n_shingles", "digest_a", "digest_b", *lists])
 
 
 def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,15 +94,15 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         fresh = 0 if tail is None else tail.shape[1]
         rows = rows if tail is None else np.concatenate([tail, rows], axis=1)
-        band, ids, sizes, bits_a, bits_b = rows
+        band, ids, sizes, *bits = rows
         found = []
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             x = np.arange(max(0, fresh - step), len(ids) - step)
             x = x[band[x] == band[x + step]]
             y = x + step
             small, large = np.minimum(sizes[x], sizes[y]), np.maximum(sizes[x], sizes[y])
-            unlike = sum(np.bitwise_count((bits[x] ^ bits[y]).view(np.uint64)) for bits in (bits_a, bits_b))
-            near = (100 * small >= 85 * large) & (unlike <= 128 - LEAST_EQUAL_BITS)
+            unlike = sum(np.bitwise_count((part[x] ^ part[y]).view(np.uint64)) for part in bits)
+            near = (100 * small >= 85 * large) & (unlike <= 2 * HASHES - LEAST_EQUAL_BITS)
             found.append(np.stack([ids[x[near]], ids[y[near]]]))
         tail = rows[:, -NEIGHBOURS:]
         if found:
@@ -110,6 +111,25 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 [pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], names=["a", "b"])
 
 
+def _likely_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id may be in ``members``, by a bit table of fixed size that every task reads."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(table.tobytes())
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(shared.value, dtype=np.uint64)
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            hit = (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1)
+            yield batch.filter(pa.array(hit.astype(bool))).select([0, 1])
+
+    return texts.withColumn("slot", slot).mapInArrow(passing, "id long, text string")
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = flat_bytes(batch.column(1))
@@ -137,17 +157,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialize(
         sketches.where("n_shingles > 0 and id is not null").groupBy(*digest).agg(
             F.min("id").alias("id"),
-            *[F.first(c).alias(c) for c in ("bands", "orders", "bits_a", "bits_b")]), "classes")
+            *[F.first(c).alias(c) for c in ("bands", "orders", "bits")]), "classes")
     banded = classes.select(
-        "id", "n_shingles", "bits_a", "bits_b", F.inline(F.arrays_zip("bands", "orders")))
+        "id", "n_shingles", *[F.col("bits")[k].alias(f"bits_{k}") for k in range(3)], F.inline(F.arrays_zip("bands", "orders")))
     # ranges of (band, order) also split a band that very many documents share
     pairs = (banded.repartitionByRange("bands", "orders").sortWithinPartitions("bands", "orders", "id")
-             .select("bands", "id", "n_shingles", "bits_a", "bits_b")
+             .select("bands", "id", "n_shingles", "bits_0", "bits_1", "bits_2")
              .mapInArrow(_neighbour_pairs, "a long, b long").distinct())
     pairs = materialize(pairs, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = materialize(
-        texts.join(members, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>")
+        _likely_members(texts, members).join(members, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>")
         .dropDuplicates(["id"]), "shingle-sets")
     shared = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -103,10 +104,10 @@ class UnitEncoder:
 
     def encode_units(self, units: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[bytes]:
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = array("I", [end_id]).tobytes()
         return [b"".join(v) + end for v in unit_values(self.units, texts, self.encode_units)]
 
 

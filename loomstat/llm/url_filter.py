@@ -84,8 +84,9 @@ class Segmenter:
 
 
 def _word_counts(addresses: DataFrame, titles: DataFrame) -> dict[str, int]:
-    """The most frequent words of separated host parts and of page titles."""
-    parts = addresses.select(F.explode(F.regexp_extract_all("host", F.lit(r"(\p{L}+)"), 1)).alias("word"))
+    """The most frequent words of hyphenated host names and of page titles; other names may be run together."""
+    names = addresses.select(F.explode(F.split("host", "[.]")).alias("name")).where(F.col("name").contains("-"))
+    parts = names.select(F.explode(F.regexp_extract_all("name", F.lit(r"(\p{L}+)"), 1)).alias("word"))
     spoken = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     top = (parts.unionByName(spoken).where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
            .orderBy(F.desc("count"), "word").limit(VOCABULARY))

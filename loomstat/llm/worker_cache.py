@@ -14,11 +14,17 @@ from types import ModuleType
 from typing import Any
 
 _HOME = "loomstat_worker_values"
+#: Values a process keeps; the one unused for longest goes first, so that jobs don't add up in memory.
+MOST_VALUES = 3
 
 
 def kept(key: str, build: Callable[[], Any], version: str = "") -> Any:
     """The value kept under ``key`` in this process; built on first use and when ``version`` changes."""
-    values = vars(sys.modules.setdefault(_HOME, ModuleType(_HOME)))
-    if key not in values or values[key][0] != version:
-        values[key] = (version, build())
-    return values[key][1]
+    values = vars(sys.modules.setdefault(_HOME, ModuleType(_HOME))).setdefault("values", {})
+    found = values.pop(key, None)
+    if found is None or found[0] != version:
+        while len(values) >= MOST_VALUES:
+            del values[next(iter(values))]
+        found = (version, build())
+    values[key] = found
+    return found[1]
