@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomstat.functions.correlation import pearson
 from loomstat.functions.labels import correlation_strength
 from loomstat.functions.normal import normal_cdf
 from loomstat.operators.histogram import equal_width_counts
@@ -31,7 +32,7 @@ from loomstat.operators.regression import (
 )
 from loomstat.operators.smoothing import lowess
 from loomstat.sources import landed
-from loomstat.sources.cars import CAR_COLUMNS, complete_cars, parse_car_lines
+from loomstat.sources.cars import CAR_COLUMNS, complete_cars, parse_car_lines, reject_report
 
 PREDICTORS = ["cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin"]
 CONTINUOUS = ["mpg", "displacement", "horsepower", "weight", "acceleration"]
@@ -131,7 +132,7 @@ def mid_ranks(long: DataFrame, by: list[str]) -> DataFrame:
 
 def correlations(full: DataFrame) -> DataFrame:
     pear = full.select(*[F.col(c).cast("double").alias(c) for c in CAR_COLUMNS]).agg(
-        *[F.corr(c, "mpg").alias(c) for c in PREDICTORS])
+        *[pearson(F.col(c), F.col("mpg")).alias(c) for c in PREDICTORS])
     pear_long = pear.unpivot([], PREDICTORS, "predictor", "pearson")
     long = to_long(full, CAR_COLUMNS, keep=("line_id",))
     ranks = mid_ranks(long, ["variable"])
@@ -139,7 +140,7 @@ def correlations(full: DataFrame) -> DataFrame:
     y = ranked.where(F.col("variable") == "mpg").select("line_id", F.col("rank").alias("ry"))
     xs = ranked.where(F.col("variable") != "mpg").select(
         "line_id", F.col("variable").alias("predictor"), F.col("rank").alias("rx"))
-    spear = xs.join(y, on="line_id").groupBy("predictor").agg(F.corr("rx", "ry").alias("spearman"))
+    spear = xs.join(y, on="line_id").groupBy("predictor").agg(pearson(F.col("rx"), F.col("ry")).alias("spearman"))
     return pear_long.join(spear, on="predictor").select(
         "predictor", "pearson", "spearman", correlation_strength(F.col("pearson")).alias("strength"))
 
@@ -644,6 +645,16 @@ def car_records_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars(spark, data_dir)
 
 
+def car_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the lines that do not parse and the missing cells, with reasons and their counts."""
+    from loomstat.session import materialize
+    report = materialize(reject_report(landed.car_lines(spark, data_dir)), "car-quarantine")
+    counts = report.groupBy("reason", "column_name").agg(F.count("*").alias("n")).select(
+        F.col("reason").alias("_r"), F.col("column_name").alias("_c"), "n")
+    return report.join(F.broadcast(counts), (F.col("reason") == F.col("_r")) & F.col("column_name").eqNullSafe(
+        F.col("_c"))).select("line_id", "reason", "column_name", "line", "n")
+
+
 def _on_complete(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(complete(spark, data_dir))

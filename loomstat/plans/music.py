@@ -32,7 +32,7 @@ from loomstat.operators.tables import (
     latest_per_key,
     upsert,
 )
-from loomstat.session import new_run_dir
+from loomstat.session import materialize, new_run_dir
 from loomstat.sources import landed, sinks
 from loomstat.sources.schemas import TRACKS
 
@@ -731,6 +731,16 @@ def artist_table_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _artist_build(spark, data_dir)[1].artists
 
 
+def music_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the catalogue rows that the artist build sets aside, with the reason."""
+    aside = _artist_build(spark, data_dir)[1].quarantine
+    long_name = F.length("artist_lastfm") > ARTISTS.lengths["artist_name"]
+    reason = F.concat_ws(",", F.when(F.col("listeners_lastfm").isNull(), "listeners_missing"),
+                         F.when(long_name, "name_too_long"))
+    return materialize(aside.select("mbid", "artist_lastfm", "country_lastfm", "tags_lastfm", "listeners_lastfm",
+                                    "scrobbles_lastfm", reason.alias("reason")), "music-quarantine")
+
+
 def song_table_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     items, ab = _artist_build(spark, data_dir)
     store = _store(spark, "songs")

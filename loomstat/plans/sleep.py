@@ -16,6 +16,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.functions.correlation import pearson
 from loomstat.functions.labels import correlation_strength
 from loomstat.operators.classify import binary_counts, exact_split, fit_binary, stratified_folds
 from loomstat.operators.ordinal import with_position
@@ -164,7 +165,7 @@ def encoded_correlation(encoded: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"v{idx[a]}").alias("a"), F.col(f"v{idx[b]}").alias("b"))
                         for t, (a, b) in enumerate(pairs)])
     long = dbl.select(F.explode(entries).alias("e")).select("e.t", "e.a", "e.b")
-    r = long.groupBy("t").agg(F.corr("a", "b").alias("r"))
+    r = long.groupBy("t").agg(pearson(F.col("a"), F.col("b")).alias("r"))
     names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
     named = r.select(F.element_at(names, F.col("t") + 1).alias("p"), "r")
     both = named.select(F.explode(F.array(

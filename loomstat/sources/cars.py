@@ -26,6 +26,8 @@ NUMERIC_COLUMNS = [
     ("origin", "int"),
 ]
 CAR_COLUMNS = [c for c, _ in NUMERIC_COLUMNS]
+#: Digits with an optional sign and decimal point; NaN, exponents and type suffixes are no numbers here.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 MISSING_TOKEN = "?"
 MAY_BE_MISSING = {"horsepower"}
 
@@ -37,45 +39,47 @@ class ParsedCars:
     missing_cells: DataFrame  # column_name, n, line_ids
 
 
-def parse_car_lines(lines: DataFrame) -> ParsedCars:
-    """Typed car rows, the lines that do not parse, and the ``?`` cells."""
+def _tokens(lines: DataFrame) -> DataFrame:
+    """Lines with their tokens ``t``, typed values, and ``reason`` and ``column_name`` of the first fault.
+
+    A line with a fault other than ``missing_cell`` does not parse.
+    """
     tok = lines.select(
         "line_id", "line",
         F.regexp_extract_all(F.coalesce(F.col("line"), F.lit("")), F.lit(TOKEN_PATTERN), 1).alias("t"),
     )
-    checks = []
-    typed = []
-    for i, (name, kind) in enumerate(NUMERIC_COLUMNS):
+    typed, bad, missing = [], F.lit(None).cast("string"), F.lit(None).cast("string")
+    for i, (name, kind) in reversed(list(enumerate(NUMERIC_COLUMNS))):
         token = F.try_element_at(F.col("t"), F.lit(i + 1))
-        num = token.try_cast("double")
-        ok = num.isNotNull()
-        if name in MAY_BE_MISSING:
-            ok = ok | (token == MISSING_TOKEN)
-        checks.append(ok)
-        value = num if kind == "double" else num.cast("int")
+        number = F.when(token.rlike(NUMBER_PATTERN), token).try_cast("double")
+        value = number.try_cast(kind) if kind == "int" else F.when(F.abs(number) < float("inf"), number)
         typed.append(value.alias(name))
+        asks = (token == MISSING_TOKEN) if name in MAY_BE_MISSING else F.lit(False)
+        bad = F.when(value.isNull() & ~asks, name).otherwise(bad)
+        missing = F.when(asks, name).otherwise(missing)
     name_tok = F.try_element_at(F.col("t"), F.lit(9))
     quoted = (F.length(name_tok) >= 2) & name_tok.startswith('"') & name_tok.endswith('"')
-    parses = F.size("t") == 9
-    for c in checks:
-        parses = parses & F.coalesce(c, F.lit(False))
-    parses = parses & F.coalesce(quoted, F.lit(False))
-    flagged = tok.withColumn("_ok", F.when(F.size("t") == 9, parses).otherwise(F.lit(False)))
-    cars = flagged.where("_ok").select("line_id", *typed, name_tok.alias("car_name"))
-    quarantine = flagged.where(~F.col("_ok")).select(
-        "line_id", "line",
-        F.when(F.size("t") != 9, F.concat(F.lit("tokens="), F.size("t").cast("string")))
-        .otherwise(F.lit("bad token")).alias("reason"),
-    )
-    missing = (
-        flagged.where("_ok")
-        .select("line_id", F.posexplode("t").alias("pos", "token"))
-        .where(F.col("token") == MISSING_TOKEN)
-        .withColumn("column_name", F.element_at(F.array(*[F.lit(c) for c in CAR_COLUMNS]), F.col("pos") + 1))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n"), F.array_sort(F.collect_list("line_id")).alias("line_ids"))
-    )
-    return ParsedCars(cars, quarantine, missing)
+    reason = (F.when(F.size("t") == 0, "empty").when(F.size("t") != 9, "token_count")
+              .when(~quoted, "name_unquoted").when(bad.isNotNull(), "not_a_number").when(missing.isNotNull(), "missing_cell"))
+    found = tok.select("line_id", "line", *reversed(typed), name_tok.alias("car_name"), reason.alias("reason"),
+                       bad.alias("_bad"), missing.alias("_missing"))
+    column = F.when(F.col("reason") == "not_a_number", F.col("_bad")).when(F.col("reason") == "missing_cell", F.col("_missing"))
+    return found.withColumn("column_name", column).drop("_bad", "_missing")
+
+
+def parse_car_lines(lines: DataFrame) -> ParsedCars:
+    """Typed car rows, the lines that do not parse, and the ``?`` cells."""
+    found = _tokens(lines)
+    parses = F.col("reason").isNull() | (F.col("reason") == "missing_cell")
+    missing = found.where("reason = 'missing_cell'").groupBy("column_name").agg(
+        F.count("*").alias("n"), F.array_sort(F.collect_list("line_id")).alias("line_ids"))
+    return ParsedCars(found.where(parses).select("line_id", *CAR_COLUMNS, "car_name"),
+                      found.where(~parses).select("line_id", "line", "reason"), missing)
+
+
+def reject_report(lines: DataFrame) -> DataFrame:
+    """One row per line that does not parse or has a missing cell: line_id, reason, column_name, line."""
+    return _tokens(lines).where("reason is not null").select("line_id", "reason", "column_name", "line")
 
 
 def complete_cars(cars: DataFrame) -> DataFrame:

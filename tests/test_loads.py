@@ -6,7 +6,7 @@ from conftest import data_dir
 from loomstat.operators.tables import TableStore
 from loomstat.plans import music, sleep
 from loomstat.sources import landed
-from loomstat.sources.cars import parse_car_lines
+from loomstat.sources.cars import parse_car_lines, reject_report
 
 
 def test_refresh_twice_changes_nothing(spark, tmp_path):
@@ -75,3 +75,14 @@ def test_sleep_pressure_report_and_split(spark):
     got = {r.person_id: (r.systolic, r.diastolic) for r in sleep.clean(base).collect()}
     assert got == {1: (126, 83), 2: (126, 83), 3: (None, None), 4: (None, None)}
     assert [r.person_id for r in sleep.bad_pressure(base).collect()] == [3]
+
+
+def test_car_parser_sets_odd_numbers_aside(spark):
+    rest = ' 8 307.0 130.0 3504. 12.0 70 1\t"made up car"'
+    lines = spark.createDataFrame(
+        [(1, "18.0" + rest), (2, "NaN" + rest), (3, "12d" + rest), (4, '18 1e12 307 130 3504 12 70 1 "x"'),
+         (5, '18 99999999999 307 ? 3504 12 70 1 "x"'), (6, None), (7, '18 8 307 ? 3504 12 70 1 "x"')], "line_id long, line string")
+    assert [r.line_id for r in parse_car_lines(lines).cars.orderBy("line_id").collect()] == [1, 7]
+    report = {r.line_id: (r.reason, r.column_name) for r in reject_report(lines).collect()}
+    assert report == {2: ("not_a_number", "mpg"), 3: ("not_a_number", "mpg"), 4: ("not_a_number", "cylinders"),
+                      5: ("not_a_number", "cylinders"), 6: ("empty", None), 7: ("missing_cell", "horsepower")}

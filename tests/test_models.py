@@ -235,3 +235,20 @@ def test_lognormal_fit_is_the_likelihood_maximum(spark, cars, cars_np):
     assert r.log_likelihood >= best - 1e-4 * abs(best)
     assert r.loc < lo and r.shape > 0 and r.scale > 0
     assert r.log_likelihood == pytest.approx(ll(r.loc), rel=1e-9)
+
+
+def test_lowess_with_thousands_of_distinct_values_matches_brute_force(spark):
+    rng = np.random.default_rng(4)
+    x = np.sort(rng.uniform(0, 20, 2500))
+    y = 20 + np.sin(x / 3) * 5 + rng.normal(0, 1, len(x))
+    df = spark.createDataFrame([("p", float(a), float(b)) for a, b in zip(x, y)], "predictor string, x double, y double")
+    got = {r.x: r.fitted for r in lowess(df, by="predictor").collect()}
+    want = lowess_brute(x, y)
+    assert max(abs(got[a] / want[a] - 1) for a in want) < 0.01
+
+
+def test_constant_columns_have_no_correlation(spark, cars):
+    flat = cars.withColumn("cylinders", F.lit(4)).withColumn("weight", F.lit(0.1))
+    rows = {r.predictor: r for r in fuel.correlations(flat).collect()}
+    assert rows["cylinders"].pearson is None and rows["weight"].spearman is None and rows["weight"].strength is None
+    assert rows["horsepower"].pearson < 0
