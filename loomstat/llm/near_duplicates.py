@@ -4,7 +4,8 @@ Each of the hash functions gives two signature values, the least and the
 greatest hash of a document's shingles, so half as many hashes are evaluated
 for a signature of the same length.  Six values form a band; documents that
 agree on a band are neighbours in it, and likely pairs are confirmed on their
-full shingle sets.
+full shingle sets.  Of a crowded band, the nearest rows are paired first; what
+they leave unjoined is then compared whole, in blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ BAND_VALUES = 6
 BANDS = 2 * HASHES // BAND_VALUES
 #: Rows of a band that follow a row in sorted order and are compared with it.
 NEIGHBOURS = 12
+#: Rows, and shingles in all their sets, of an average block of a crowded band.
+BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 2_000_000
 #: A bit of each signature value is kept; a pair at the threshold agrees on 166 of 180, with a deviation of 3.5.
 LEAST_EQUAL_BITS = 151
 #: Size of the bit table that keeps most texts without a likely partner out of a shuffle.
@@ -140,6 +145,58 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
+def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The full shingle set of each id in ``members``."""
+    return materialize(
+        _likely_members(texts, members).join(members, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>")
+        .dropDuplicates(["id"]), "shingle-sets")
+
+
+def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join components among the rows of two blocks (or of one); a pair of components needs one link."""
+    ids, sizes, block = (rows[c].to_numpy() for c in ("id", "n_shingles", "block"))
+    component = rows["component"].to_numpy().copy()
+    bits, sets = np.stack(rows["bits"].to_numpy()).view(np.uint64), rows["shingles"].to_numpy()
+    one_block = (block == block[0]).all()
+    links = []
+    for x in range(len(ids) - 1):
+        rest = slice(x + 1, None)
+        unlike = np.bitwise_count(bits[rest] ^ bits[x]).sum(1)
+        near = ((component[rest] != component[x]) & (one_block | (block[rest] != block[x]))
+                & (100 * np.minimum(sizes[rest], sizes[x]) >= 85 * np.maximum(sizes[rest], sizes[x]))
+                & (unlike <= 2 * HASHES - LEAST_EQUAL_BITS))
+        for y in np.flatnonzero(near) + x + 1:
+            if component[y] != component[x]:
+                shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                if 100 * shared >= 85 * (sizes[x] + sizes[y] - shared):
+                    links.append((ids[x], ids[y]))
+                    component[component == component[y]] = component[x]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame | None:
+    """Links between ``components`` in bands with more rows than are paired as neighbours; None without such bands.
+
+    All rows of such a band are compared, block by block, so no link is lost
+    however many documents share a band.
+    """
+    placed = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "n_shingles", "bits", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band"))
+    least = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    crowded = materialize(
+        placed.groupBy("band").agg(F.count("*").alias("rows"), F.min("component").alias("low"),
+                                   F.max("component").alias("high"), F.ceil(least).cast("int").alias("blocks"))
+        .where((F.col("rows") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("band", "blocks"), "crowded-bands")
+    if crowded.isEmpty():
+        return None
+    rows = materialize(placed.join(crowded, "band"), "crowded-rows")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (rows.join(_sets_of(texts, rows.select("id").distinct()), "id").withColumn("block", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
+    return materialize(dealt.groupBy("band", "first", "second").applyInPandas(_joining_links, "a long, b long"), "crowded-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id, kept.
 
@@ -166,14 +223,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .mapInArrow(_neighbour_pairs, "a long, b long").distinct())
     pairs = materialize(pairs, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(
-        _likely_members(texts, members).join(members, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>")
-        .dropDuplicates(["id"]), "shingle-sets")
+    sets = _sets_of(texts, members)
     shared = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
              .where(100 * shared >= 85 * (F.size("x") + F.size("y") - shared)).select("a", "b"))
     components = connected_components(links)
+    more = _crowded_links(texts, classes, components)
+    if more is not None:
+        components = connected_components(components.toDF("a", "b").unionByName(more))
     named = (classes.select(*digest, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
              .select(*digest, F.coalesce("component", "id").alias("component")))
     return (sketches.select("id", *digest).join(named, digest, "left")

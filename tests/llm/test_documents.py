@@ -36,7 +36,10 @@ def shingles(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("neighbours", [12, 1])  # with one neighbour, nearly every shared band is a crowded one
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, neighbours):
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", neighbours)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
     texts = list(ODD)
     for group in range(12):
         base = words(group, 40 + 30 * group)
