@@ -29,9 +29,15 @@ def with_position(
     by: Sequence[str] = (),
     name: str = "position",
     buckets: int | None = None,
+    weight: str | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add a 1-based long ``name``: the rank of each row by ``order`` within ``by``.
 
+    With ``weight``, a column of counts, a row stands for that many equal ones
+    and gets the position of the last.  ``total`` names a further column for
+    the number of rows in the group.
+
     ``order`` must be a total order (end it with a unique key) for the result
     to be deterministic.  The range-bucketed rows are written once below the
     shared folder: the bucket of a row is the partition the range exchange
@@ -52,12 +58,14 @@ def with_position(
     ranged = base.repartitionByRange(n, *[F.col(c) for c in by_cols + order_names]).withColumn(
         "_bucket", F.spark_partition_id())
     ranged = materialize(ranged, "positions")
-    counts = ranged.groupBy(*by_cols, "_bucket").agg(F.count("*").alias("_n"))
+    each = F.col(weight) if weight else F.lit(1)
+    counts = ranged.groupBy(*by_cols, "_bucket").agg(F.sum(each).alias("_n"))
     before = Window.partitionBy(*by_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *by_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+        *by_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *([F.sum("_n").over(Window.partitionBy(*by_cols)).alias(total)] if total else []))
     inside = Window.partitionBy("_bucket", *by_cols).orderBy(*[F.col(c) for c in order_names])
-    numbered = ranged.withColumn("_r", F.row_number().over(inside))
+    numbered = ranged.withColumn("_r", F.sum(each).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     joined = numbered.join(offsets, on=[*by_cols, "_bucket"], how="inner")
     extra = [c for c in order_names if c.startswith("_o") and c not in df.columns]
     return joined.withColumn(name, (F.col("_offset") + F.col("_r")).cast("long")).drop(

@@ -5,18 +5,20 @@
   to ``[1, n]`` (plotting position a = 0.4).
 
 Rows are first reduced to (group, value, count), so repeated values cost
-nothing; a running count over the sorted distinct values gives each value's
-position range, and the two order statistics around each target position are
-picked by a conditional aggregate.
+nothing; a running count over ranges of the sorted distinct values gives each
+value's positions without one task that holds them all, and the two order
+statistics around each target position are picked by a conditional aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.operators.ordinal import with_position
+
 
 def position_expr(method: str, p: Column, n: Column) -> Column:
     if method == "linear":
@@ -37,13 +39,8 @@ def exact_quantiles(
     """One row per group and p with a column per method; NULL values ignored."""
     g = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
-    run = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
-    ranged = (
-        counts.withColumn("_hi", F.sum("_c").over(run))
-        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-        .withColumn("_n", F.sum("_c").over(whole))
-    )
+    ranged = with_position(counts, [value], g, "_hi", weight="_c", total="_n").withColumn(
+        "_lo", F.col("_hi") - F.col("_c") + 1)
     with_p = ranged.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
     aggs = []
     finals = []

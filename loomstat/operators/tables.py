@@ -141,6 +141,17 @@ class TableStore:
         df.select(*cols).write.mode("overwrite").parquet(path)
         return path
 
+    def insert_new(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """Add the keys of ``batch`` that aren't stored yet as new files of the latest snapshot; return the table.
+
+        For tables whose columns are all part of the key.  Stored files are not written again.
+        """
+        self.create_if_absent(spec)
+        path = f"{self.table_dir(spec.name)}/v{self.versions(spec.name)[-1]:06d}"
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        new_rows(self.read(spec), batch, spec.key).select(*cols).write.mode("append").parquet(path)
+        return self.read(spec)
+
 
 def latest_per_key(batch: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple wins.
@@ -169,10 +180,14 @@ def upsert(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     return kept.unionByName(batch.select(*stored.columns))
 
 
+def new_rows(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct keys of ``batch`` that are not stored yet."""
+    return batch.select(*key).distinct().join(stored.select(*key), on=key, how="left_anti")
+
+
 def insert_ignore(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """Stored rows plus batch rows whose key pair is not stored yet."""
-    new = batch.select(*key).distinct().join(stored.select(*key), on=key, how="left_anti")
-    return stored.select(*key).unionByName(new)
+    return stored.select(*key).unionByName(new_rows(stored, batch, key))
 
 
 VIOLATION_SCHEMA = T.StructType([

@@ -90,14 +90,20 @@ def to_long(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> Da
 # Profiling
 # ---------------------------------------------------------------------------
 
+def linear_quantiles(long: DataFrame, names: dict[str, float]) -> DataFrame:
+    """One row per variable of (variable, value) rows, with an exact linear quantile under each name."""
+    found = exact_quantiles(long, "value", sorted(set(names.values())), by=["variable"])
+    return found.groupBy("variable").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("linear"))).alias(name) for name, p in names.items()])
+
+
 def describe(full: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact linear quartiles and max per column."""
     long = to_long(full, CAR_COLUMNS)
     stats = long.groupBy("variable").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("q25"), F.percentile("value", 0.5).alias("q50"),
-        F.percentile("value", 0.75).alias("q75"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("sd"), F.min("value").alias("min"), F.max("value").alias("max"))
+    stats = stats.join(linear_quantiles(long, {"q25": 0.25, "q50": 0.5, "q75": 0.75}), "variable", "left")
     return stats.select(
         "variable", "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
         "min", "q25", "q50", "q75", "max")
@@ -113,34 +119,35 @@ def null_model(full: DataFrame) -> DataFrame:
     """Mean with 1.96 population-deviation bounds; exact linear percentiles."""
     stats = full.agg(
         F.count("mpg").alias("n"), F.avg("mpg").alias("mean"),
-        F.stddev_pop("mpg").alias("pop_sd"), F.stddev_samp("mpg").alias("sample_sd"),
-        F.percentile("mpg", 0.025).alias("p2_5"), F.percentile("mpg", 0.975).alias("p97_5"))
-    return stats.select(
+        F.stddev_pop("mpg").alias("pop_sd"), F.stddev_samp("mpg").alias("sample_sd"))
+    ends = linear_quantiles(to_long(full, ["mpg"]), {"p2_5": 0.025, "p97_5": 0.975})
+    return stats.withColumn("variable", F.lit("mpg")).join(ends, "variable", "left").select(
         "n", "mean", "pop_sd",
         (F.col("mean") - 1.96 * F.col("pop_sd")).alias("lower"),
         (F.col("mean") + 1.96 * F.col("pop_sd")).alias("upper"),
         "sample_sd", "p2_5", "p97_5")
 
 
-def mid_ranks(long: DataFrame, by: list[str]) -> DataFrame:
-    """Mid-rank (ties averaged) of each distinct value per group."""
-    counts = long.groupBy(*by, "value").agg(F.count("*").alias("_c"))
-    run = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("_hi", F.sum("_c").over(run)).select(
-        *by, "value", (F.col("_hi") - (F.col("_c") - 1) / 2.0).alias("rank"))
+def mid_ranks(long: DataFrame) -> DataFrame:
+    """Each distinct value's mid-rank (ties averaged) less the mean rank, per variable."""
+    counts = long.where("value is not null").groupBy("variable", "value").agg(F.count("*").alias("_c"))
+    return with_position(counts, ["value"], ["variable"], "_hi", weight="_c", total="_n").select(
+        "variable", "value", (F.col("_hi") - (F.col("_c") - 1) / 2.0 - (F.col("_n") + 1) / 2.0).alias("rank"))
 
 
 def correlations(full: DataFrame) -> DataFrame:
     pear = full.select(*[F.col(c).cast("double").alias(c) for c in CAR_COLUMNS]).agg(
         *[pearson(F.col(c), F.col("mpg")).alias(c) for c in PREDICTORS])
     pear_long = pear.unpivot([], PREDICTORS, "predictor", "pearson")
-    long = to_long(full, CAR_COLUMNS, keep=("line_id",))
-    ranks = mid_ranks(long, ["variable"])
-    ranked = long.join(ranks, on=["variable", "value"])
-    y = ranked.where(F.col("variable") == "mpg").select("line_id", F.col("rank").alias("ry"))
-    xs = ranked.where(F.col("variable") != "mpg").select(
-        "line_id", F.col("variable").alias("predictor"), F.col("rank").alias("rx"))
-    spear = xs.join(y, on="line_id").groupBy("predictor").agg(pearson(F.col("rx"), F.col("ry")).alias("spearman"))
+    ranks = mid_ranks(to_long(full, CAR_COLUMNS))
+    # equal pairs of values are counted first: few rows are left of a value that many cars share
+    pairs = to_long(full.withColumn("y", F.col("mpg").cast("double")), PREDICTORS, keep=("y",)).groupBy(
+        "variable", "value", "y").agg(F.count("*").alias("c"))
+    y = ranks.where("variable = 'mpg'").select(F.col("value").alias("y"), F.col("rank").alias("ry"))
+    ranked = pairs.join(ranks, ["variable", "value"]).join(y, "y")
+    spread = F.sqrt(F.sum(F.expr("c * rank * rank"))) * F.sqrt(F.sum(F.expr("c * ry * ry")))
+    spear = ranked.groupBy(F.col("variable").alias("predictor")).agg(
+        (F.sum(F.expr("c * rank * ry")) / F.nullif(spread, F.lit(0.0))).alias("spearman"))
     return pear_long.join(spear, on="predictor").select(
         "predictor", "pearson", "spearman", correlation_strength(F.col("pearson")).alias("strength"))
 
@@ -207,9 +214,8 @@ def equal_width_histogram(full: DataFrame) -> DataFrame:
 def box_stats(all_cars: DataFrame) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, outlier counts."""
     long = to_long(all_cars, CONTINUOUS).where(F.col("value").isNotNull())
-    q = long.groupBy("variable").agg(
-        F.count("*").alias("n"), F.percentile("value", 0.25).alias("q1"),
-        F.percentile("value", 0.5).alias("median"), F.percentile("value", 0.75).alias("q3"),
+    q = long.groupBy("variable").agg(F.count("*").alias("n")).join(
+        linear_quantiles(long, {"q1": 0.25, "median": 0.5, "q3": 0.75}), "variable"
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
@@ -257,7 +263,10 @@ def normal_fit_gap(full: DataFrame) -> DataFrame:
     fit = full.agg(F.avg("mpg").alias("mu"), F.stddev_pop("mpg").alias("sigma")).first()
     h = _mpg_bins(full).withColumns({"mu": F.lit(fit["mu"]), "sigma": F.lit(fit["sigma"])})
     run = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)  # 11 rows
-    z = lambda c: (c - F.col("mu")) / F.col("sigma")
+
+    def z(c: Column) -> Column:
+        return (c - F.col("mu")) / F.col("sigma")
+
     out = h.select(
         F.col("bin").cast("int").alias("bin"), "lower", "upper",
         (F.col("count") / F.col("n")).alias("observed"),
@@ -333,7 +342,10 @@ def normal_probabilities(full: DataFrame) -> DataFrame:
     g = full.rollup("model_year").agg(
         F.count("mpg").alias("n"), F.avg("mpg").alias("mu"), F.stddev_pop("mpg").alias("sigma"))
     ok = F.col("sigma") > 0
-    z = lambda v: (F.lit(v) - F.col("mu")) / F.col("sigma")
+
+    def z(v: float) -> Column:
+        return (F.lit(v) - F.col("mu")) / F.col("sigma")
+
     return g.select(
         F.col("model_year").cast("int"), "n", "mu", "sigma",
         F.when(ok, 1 - normal_cdf(z(30.0))).alias("p_above_30"),
@@ -657,7 +669,7 @@ def car_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_complete(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(complete(spark, data_dir))
+        return fn(_parsed_once(spark, data_dir))
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = fn.__doc__
     return job

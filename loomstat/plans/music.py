@@ -754,25 +754,28 @@ def orphan_tracks_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_tracks(distinct_tracks(items), ab.artists)
 
 
-def artist_genre_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ab = _artist_build(spark, data_dir)
-    genres = genre_summary(clean_survey(landed.survey_responses(spark, data_dir)))
-    return genre_bridge(ab.matched, genres)
+    return genre_bridge(ab.matched, genre_summary(clean_survey(landed.survey_responses(spark, data_dir))))
+
+
+def artist_genre_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pairs of artist and genre, and return the stored table."""
+    return _store(spark, "genre-bridge").insert_new(ARTIST_GENRES, _genre_pairs(spark, data_dir))
 
 
 def artist_genre_insert_ignore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the bridge pairs into a stored bridge (empty at first), then again."""
     store = _store(spark, "genre-bridge")
-    store.create_if_absent(ARTIST_GENRES)
-    pairs = artist_genre_bridge_job(spark, data_dir)
-    for _ in range(2):  # the second pass must change nothing
-        store.write(ARTIST_GENRES, insert_ignore(store.read(ARTIST_GENRES), pairs, ARTIST_GENRES.key))
-    return store.read(ARTIST_GENRES)
+    pairs = materialize(_genre_pairs(spark, data_dir), "genre-pairs")
+    store.insert_new(ARTIST_GENRES, pairs)
+    return store.insert_new(ARTIST_GENRES, pairs)  # adds nothing
 
 
 def artist_country_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pairs of artist and country, and return the stored table."""
     _, ab = _artist_build(spark, data_dir)
-    return country_bridge(country_items(ab.matched))
+    return _store(spark, "country-bridge").insert_new(ARTIST_COUNTRY, country_bridge(country_items(ab.matched)))
 
 
 def country_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -396,6 +396,11 @@ def sleep_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir)
 
 
+def sleep_pressure_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the records whose blood pressure cannot be read: person_id, blood_pressure."""
+    return materialize(bad_pressure(landed.sleep_records(spark, data_dir)), "sleep-pressure-report")
+
+
 def sleep_category_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_summary(landed.sleep_records(spark, data_dir))
 

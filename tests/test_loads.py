@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from loomstat.operators.tables import TableStore
-from loomstat.plans import music, sleep
+from loomstat.plans import grain, music, sleep
 from loomstat.sources import landed
 from loomstat.sources.cars import parse_car_lines, reject_report
 
@@ -86,3 +86,10 @@ def test_car_parser_sets_odd_numbers_aside(spark):
     report = {r.line_id: (r.reason, r.column_name) for r in reject_report(lines).collect()}
     assert report == {2: ("not_a_number", "mpg"), 3: ("not_a_number", "mpg"), 4: ("not_a_number", "cylinders"),
                       5: ("not_a_number", "cylinders"), 6: ("empty", None), 7: ("missing_cell", "horsepower")}
+
+
+def test_images_of_a_wrong_length_are_reported(spark):
+    images = spark.createDataFrame(
+        [(1, "a", 2, 2, 3, bytearray(12)), (2, "b", 2, 2, 3, bytearray(11))],  # made-up pixels for the test
+        "image_id long, origin string, height int, width int, n_channels int, data binary")
+    assert [(r.image_id, r.n_bytes) for r in grain.bad_images(images).collect()] == [(2, 11)]

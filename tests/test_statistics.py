@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loomstat.operators.classify import binary_counts, exact_split, stratified_folds
@@ -153,3 +154,20 @@ def test_group_members_and_first_n_per_class(spark):
         want = sorted(i for i, _, s, _, q in rows if q == p and s == "test")[:3]
         got = [r.image_id for r in sorted((r for r in chosen if r.predicted == p), key=lambda r: r.rank)]
         assert got == want
+
+
+def test_quantiles_of_many_values_and_ranks_with_ties(spark):
+    values = [float((i * 7919) % 5003) for i in range(12_000)]
+    q = exact_quantiles(spark.createDataFrame([(v,) for v in values], "v double").repartition(5), "v", [0.1, 0.5, 0.975])
+    assert {r.p: r.linear for r in q.collect()} == pytest.approx(
+        {p: float(np.quantile(values, p)) for p in (0.1, 0.5, 0.975)})
+    assert q.first().n == 12_000
+
+
+def test_correlations_are_null_for_a_constant_column(spark):
+    rows = [(float(10 + i % 7), 4, float(i), float(i % 5), float(i * i), 9.0 + i % 3, 70 + i % 4, 1) for i in range(40)]
+    cars = spark.createDataFrame(rows, "mpg double, cylinders int, displacement double, horsepower double, weight double, "
+                                       "acceleration double, model_year int, origin int")
+    got = {r.predictor: r for r in fuel.correlations(cars).collect()}
+    assert got["origin"].pearson is None and got["origin"].spearman is None and got["cylinders"].spearman is None
+    assert got["weight"].spearman == pytest.approx(got["displacement"].spearman)

@@ -10,6 +10,7 @@ from loomstat.operators.tables import (
     latest_per_key,
     upsert,
 )
+from loomstat.plans.music import ARTIST_GENRES
 
 KV = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
 
@@ -72,3 +73,14 @@ def test_constraint_violations_report(spark):
     assert rows[("c", "foreign_key", "k")] == (1, True)
     assert rows[("p", "hash_collision", "k")] == (2, False)
     assert ("c", "not_null", "k") not in rows
+
+
+def test_stored_pairs_grow_by_new_ones_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "pairs"))
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 2)], ARTIST_GENRES.schema)
+    assert store.insert_new(ARTIST_GENRES, pairs).count() == 2
+    files = set((tmp_path / "pairs").rglob("*.parquet"))
+    more = pairs.unionByName(spark.createDataFrame([(4, 2)], ARTIST_GENRES.schema))
+    assert sorted(map(tuple, store.insert_new(ARTIST_GENRES, more).collect())) == [(1, 2), (1, 3), (4, 2)]
+    assert files <= set((tmp_path / "pairs").rglob("*.parquet"))
+    assert store.insert_new(ARTIST_GENRES, more).count() == 3
