@@ -171,3 +171,20 @@ def test_correlations_are_null_for_a_constant_column(spark):
     got = {r.predictor: r for r in fuel.correlations(cars).collect()}
     assert got["origin"].pearson is None and got["origin"].spearman is None and got["cylinders"].spearman is None
     assert got["weight"].spearman == pytest.approx(got["displacement"].spearman)
+
+
+def test_only_uncertain_terms_of_the_wrong_sign_are_dropped(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(10, 2, (300, len(fuel.PREDICTORS)))
+    slopes = {"cylinders": 0.005, "displacement": 1.0, "horsepower": -0.005, "weight": -1.0, "acceleration": 1.0,
+              "model_year": -0.005, "origin": 1.0}
+    design = np.column_stack([np.ones(300), x])
+    noise = rng.normal(size=300)
+    noise -= design @ np.linalg.lstsq(design, noise, rcond=None)[0]  # so that the fit finds these very slopes
+    mpg = 30 + x @ np.array([slopes[p] for p in fuel.PREDICTORS]) + noise
+    rows = [(i, float(m), *map(float, r)) for i, (m, r) in enumerate(zip(mpg, x))]
+    cars = spark.createDataFrame(rows, "line_id long, mpg double, " + ", ".join(f"{p} double" for p in fuel.PREDICTORS))
+    got = {r.term: r for r in fuel.coefficient_decisions(cars, replicates=200).collect()}
+    assert {t: r.estimate for t, r in got.items()} == pytest.approx(slopes, abs=1e-6)
+    assert {t for t, r in got.items() if r.contains_zero} == {"cylinders", "horsepower", "model_year"}
+    assert {t for t, r in got.items() if r["drop"]} == {"cylinders", "model_year"}
