@@ -2,15 +2,16 @@
 
 Each of the hash functions gives two signature values, the least and the
 greatest hash of a document's shingles, so half as many hashes are evaluated
-for a signature of the same length.  Six values form a band; documents that
-agree on a band are neighbours in it, and likely pairs are confirmed on their
-full shingle sets.  Of a crowded band, the nearest rows are paired first; what
+for a signature of the same length.  A few values form a band, the fewer the
+less alike documents may be; those that agree on a band are neighbours in it,
+and likely pairs are confirmed on their full shingle sets.  Of a crowded band, the nearest rows are paired first; what
 they leave unjoined is then compared whole, in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -24,15 +25,13 @@ from loomstat.session import materialize
 
 WIDTH = 5
 HASHES = 90
-BAND_VALUES = 6
-BANDS = 2 * HASHES // BAND_VALUES
 #: Rows of a band that follow a row in sorted order and are compared with it.
 NEIGHBOURS = 12
 #: Rows, and shingles in all their sets, of an average block of a crowded band.
 BLOCK_ROWS = 1_000
 BLOCK_SHINGLES = 2_000_000
-#: A bit of each signature value is kept; a pair at the threshold agrees on 166 of 180, with a deviation of 3.5.
-LEAST_EQUAL_BITS = 151
+#: Shared shingles of each 100 in either of two linked documents, at least.
+LEAST_PERCENT = 85
 #: Size of the bit table that keeps most texts without a likely partner out of a shuffle.
 FILTER_BITS = 1 << 27
 _MULTIPLIERS = np.random.default_rng(17).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -40,6 +39,18 @@ _MULTIPLIERS = np.random.default_rng(17).integers(1, 1 << 63, HASHES, dtype=np.u
 _SKETCH = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>, orders array<long>, bits array<long>"
 
 
+def band_values(least_percent: int) -> int:
+    """Signature values of a band: the most with which under one in a million pairs at the threshold shares no band."""
+    alike, values = least_percent / 100, 2 * HASHES
+    return max(n for n in range(1, 9) if values % n == 0 and (n == 1 or (1 - alike ** n) ** (values // n) < 1e-6))
+
+
+def most_unlike_bits(least_percent: int) -> int:
+    """Unlike bits, of one kept of each signature value, that a likely pair may have: 4.4 deviations over the mean."""
+    unlike = (1 - least_percent / 100) / 2
+    return round(2 * HASHES * unlike + 4.4 * sqrt(2 * HASHES * unlike * (1 - unlike)))
+
+
 def min_max_signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of least and greatest hashes, in turn, for each non-empty set."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
@@ -52,14 +63,15 @@ def min_max_signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _band_columns(signatures: np.ndarray) -> dict[str, np.ndarray]:
+def _band_columns(signatures: np.ndarray, width: int) -> dict[str, np.ndarray]:
     mixed = mix(signatures)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(mixed), BANDS)).copy()
-    for k in range(BAND_VALUES):
-        keys = mix(keys * np.uint64(31) + mixed[:, k::BAND_VALUES])
+    bands = 2 * HASHES // width
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(mixed), bands)).copy()
+    for k in range(width):
+        keys = mix(keys * np.uint64(31) + mixed[:, k::width])
     orders = np.zeros_like(keys)
     for k in range(8):  # a byte of each of the values after the band: like documents sort side by side
-        following = np.roll(mixed, -BAND_VALUES - k, axis=1)[:, ::BAND_VALUES]
+        following = np.roll(mixed, -width - k, axis=1)[:, ::width]
         orders = (orders << np.uint64(8)) | (following >> np.uint64(56))
     single = np.zeros((len(mixed), 192), dtype=np.uint8)
     single[:, :2 * HASHES] = mixed & np.uint64(1)
@@ -67,7 +79,7 @@ def _band_columns(signatures: np.ndarray) -> dict[str, np.ndarray]:
     return {"bands": keys, "orders": orders, "bits": bits}
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = flat_bytes(batch.column(1))
         for a, b in slices(offsets):
@@ -78,7 +90,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests = np.zeros((2, len(sets)), np.int64)
             if len(full):
                 kept = [sets[i] for i in full]
-                found = _band_columns(min_max_signatures(kept))
+                found = _band_columns(min_max_signatures(kept), width)
                 for name in lists:
                     for i, row in zip(full.tolist(), found[name].view(np.int64)):
                         lists[name][i] = row
@@ -92,9 +104,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "n_shingles", "digest_a", "digest_b", *lists])
 
 
-def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbour_pairs(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
     """Likely pairs among rows sorted by band and order; only the last few rows are carried over."""
-    tail = None
+    tail, most_unlike = None, most_unlike_bits(least_percent)
     for batch in batches:
         rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         fresh = 0 if tail is None else tail.shape[1]
@@ -107,7 +119,7 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             y = x + step
             small, large = np.minimum(sizes[x], sizes[y]), np.maximum(sizes[x], sizes[y])
             unlike = sum(np.bitwise_count((part[x] ^ part[y]).view(np.uint64)) for part in bits)
-            near = (100 * small >= 85 * large) & (unlike <= 2 * HASHES - LEAST_EQUAL_BITS)
+            near = (100 * small >= least_percent * large) & (unlike <= most_unlike)
             found.append(np.stack([ids[x[near]], ids[y[near]]]))
         tail = rows[:, -NEIGHBOURS:]
         if found:
@@ -152,29 +164,29 @@ def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
         .dropDuplicates(["id"]), "shingle-sets")
 
 
-def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _joining_links(rows: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     """Links that join components among the rows of two blocks (or of one); a pair of components needs one link."""
     ids, sizes, block = (rows[c].to_numpy() for c in ("id", "n_shingles", "block"))
     component = rows["component"].to_numpy().copy()
     bits, sets = np.stack(rows["bits"].to_numpy()).view(np.uint64), rows["shingles"].to_numpy()
-    one_block = (block == block[0]).all()
+    one_block, most_unlike = (block == block[0]).all(), most_unlike_bits(least_percent)
     links = []
     for x in range(len(ids) - 1):
         rest = slice(x + 1, None)
         unlike = np.bitwise_count(bits[rest] ^ bits[x]).sum(1)
         near = ((component[rest] != component[x]) & (one_block | (block[rest] != block[x]))
-                & (100 * np.minimum(sizes[rest], sizes[x]) >= 85 * np.maximum(sizes[rest], sizes[x]))
-                & (unlike <= 2 * HASHES - LEAST_EQUAL_BITS))
+                & (100 * np.minimum(sizes[rest], sizes[x]) >= least_percent * np.maximum(sizes[rest], sizes[x]))
+                & (unlike <= most_unlike))
         for y in np.flatnonzero(near) + x + 1:
             if component[y] != component[x]:
                 shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if 100 * shared >= 85 * (sizes[x] + sizes[y] - shared):
+                if 100 * shared >= least_percent * (sizes[x] + sizes[y] - shared):
                     links.append((ids[x], ids[y]))
                     component[component == component[y]] = component[x]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame | None:
+def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame, least_percent: int) -> DataFrame | None:
     """Links between ``components`` in bands with more rows than are paired as neighbours; None without such bands.
 
     All rows of such a band are compared, block by block, so no link is lost
@@ -194,13 +206,16 @@ def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame)
     dealt = (rows.join(_sets_of(texts, rows.select("id").distinct()), "id").withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
-    return materialize(dealt.groupBy("band", "first", "second").applyInPandas(_joining_links, "a long, b long"), "crowded-links")
+    return materialize(dealt.groupBy("band", "first", "second").applyInPandas(
+        lambda rows: _joining_links(rows, least_percent), "a long, b long"), "crowded-links")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    least_percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: id, n_shingles, component_id, kept.
 
-    Documents are linked when 100 * shared shingles >= 85 * shingles of either.
+    Documents are linked when 100 * shared shingles >= ``least_percent`` *
+    shingles of either.
     ``component_id`` is the least id reachable by links, ``kept`` marks the
     document that bears it.  Documents with equal shingle sets are handled as
     one, so copies never form pairs.  A document without words (null or empty
@@ -209,7 +224,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``docs`` play no part.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = materialize(texts.mapInArrow(_sketches, _SKETCH), "sketches")
+    width = band_values(least_percent)
+    sketches = materialize(texts.mapInArrow(lambda batches: _sketches(batches, width), _SKETCH), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = materialize(
         sketches.where("n_shingles > 0 and id is not null").groupBy(*digest).agg(
@@ -220,16 +236,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # ranges of (band, order) also split a band that very many documents share
     pairs = (banded.repartitionByRange("bands", "orders").sortWithinPartitions("bands", "orders", "id")
              .select("bands", "id", "n_shingles", "bits_0", "bits_1", "bits_2")
-             .mapInArrow(_neighbour_pairs, "a long, b long").distinct())
+             .mapInArrow(lambda batches: _neighbour_pairs(batches, least_percent), "a long, b long").distinct())
     pairs = materialize(pairs, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = _sets_of(texts, members)
     shared = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-             .where(100 * shared >= 85 * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+             .where(100 * shared >= least_percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
     components = connected_components(links)
-    more = _crowded_links(texts, classes, components)
+    more = _crowded_links(texts, classes, components, least_percent)
     if more is not None:
         components = connected_components(components.toDF("a", "b").unionByName(more))
     named = (classes.select(*digest, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -240,13 +256,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         least_percent: int = LEAST_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged.
 
     Rows that repeat an id count as copies: the first by text stays.  Rows
     without an id stay.
     """
-    rest = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
+    rest = near_duplicates(docs, id_col, text_col, least_percent).where("not kept").select(id_col).distinct()
     kept = docs.join(rest, id_col, "left_anti")
     turn = "__turn_among_equal_ids"
     without_id = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())

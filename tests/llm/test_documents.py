@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loomstat.llm import fingerprints, mixing, near_duplicates, pieces, sharding, token_counts, token_files, toxicity
 from loomstat.session import new_run_dir
 
@@ -73,6 +74,21 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_four_fifths_alike(spark):
+    base = words(3, 400)
+    texts = [" ".join(base)]
+    for edits in (8, 20):  # each changes five shingles
+        edited = list(base)
+        for k in range(edits):
+            edited[5 + k * (390 // edits)] = "new"
+        texts.append(" ".join(edited))
+    first, near, far = map(shingles, texts)
+    assert 0.8 <= len(first & near) / len(first | near) < 0.85 and len(first & far) / len(first | far) < 0.8
+    docs = table(spark, texts)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == [1, 3]
+    assert near_duplicates.drop_near_duplicates(docs).count() == 3
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
