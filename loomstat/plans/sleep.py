@@ -11,14 +11,16 @@ columns); everything else stays in Spark.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import product
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.correlation import pearson
 from loomstat.functions.labels import correlation_strength
-from loomstat.operators.classify import binary_counts, exact_split, fit_binary, stratified_folds
+from loomstat.operators.classify import SHARING, binary_counts, exact_split, fit_binary, fit_each, stratified_folds
 from loomstat.operators.ordinal import with_position
 from loomstat.session import materialize
 from loomstat.sources import landed
@@ -40,11 +42,12 @@ DEFAULT_PARAMS = {
     "boosted": {"trees": 30, "depth": 3, "step": 0.1},
     "forest": {"trees": 50, "depth": 8, "features": "sqrt"},
 }
-# Small grids by default; pass larger ones for a full search.
+# Every combination is scored; a forest depth of 30, the most MLlib grows, stands for unlimited.
 DEFAULT_GRIDS = {
-    "svm": {"kernel": ["rbf", "linear"], "C": [10.0]},
-    "boosted": {"trees": [20], "depth": [2, 4], "step": [0.1]},
-    "forest": {"trees": [30], "depth": [5, 10], "features": ["sqrt"]},
+    "svm": {"kernel": ["linear", "rbf", "poly", "sigmoid"], "C": [0.001, 0.01, 0.1, 1.0, 10.0],
+            "gamma": [0.001, 0.01, 0.1, 1.0, 10.0]},
+    "boosted": {"trees": [50, 100, 150, 200], "depth": [3, 5, 7, 9, 11], "step": [0.01, 0.1, 0.2]},
+    "forest": {"trees": [100, 200, 300], "depth": [30, 10, 20], "min_leaf": [1, 2, 4]},
 }
 SEED = 123
 
@@ -249,22 +252,6 @@ def classify(scaled: DataFrame, kind: str, params: dict | None = None) -> DataFr
     return scored.select("person_id", "target", "predicted", metric)
 
 
-def _cv_accuracy(rows: DataFrame, feats: list[str], kind: str, params: dict | None, folds: DataFrame,
-                 k: int, parallelism: int = 4) -> list[tuple[int, float]]:
-    data = rows.join(folds, on="person_id").cache()
-
-    def one(f: int) -> tuple[int, float]:
-        model = _fit(kind, data.where(F.col("fold") != f).drop("fold"), feats, params)
-        pred = model.score(data.where(F.col("fold") == f).drop("fold"))
-        acc = pred.agg(F.avg((F.col("predicted") == F.col("target")).cast("double"))).first()[0]
-        return f, float(acc) if acc is not None else float("nan")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        out = list(pool.map(one, range(k)))
-    data.unpersist()
-    return out
-
-
 def cross_val_accuracy(scaled: DataFrame, k: int = 10, seed: int = SEED,
                        params: dict[str, dict] | None = None, parallelism: int = 8) -> DataFrame:
     """Stratified k-fold accuracy of each model on the training split.
@@ -294,26 +281,49 @@ def cross_val_accuracy(scaled: DataFrame, k: int = 10, seed: int = SEED,
         summary.select("model", F.lit(None).cast("int").alias("fold"), "accuracy", "deviation"))
 
 
-def grid_search(scaled: DataFrame, grids: dict[str, dict] | None = None, k: int = 3,
-                seed: int = SEED) -> DataFrame:
+def grid_search(scaled: DataFrame, grids: dict[str, dict] | None = None, k: int = 10,
+                seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Cross-validated accuracy of every parameter combination; the best flagged.
 
-    Ties go to the first combination in grid order.
+    Ties go to the first combination in grid order.  Combinations that differ
+    only in C or in the number of trees share their kernel map or their trees,
+    and a linear kernel is fitted once for all gammas.  A fold without rows
+    does not count.
     """
     spark = scaled.sparkSession
     grids = grids or DEFAULT_GRIDS
     train = binary_rows(scaled).where(F.col("split") == "train").drop("split")
     feats = feature_columns(scaled)
-    folds = stratified_folds(train, "person_id", "target", k, seed).checkpoint()
+    folds = stratified_folds(train, "person_id", "target", k, seed)
+    data = materialize(train.join(folds, on="person_id"), "sleep-grid-folds")
+
+    def shared(kind: str, params: dict) -> tuple:
+        unused = {SHARING[kind]} | ({"gamma"} if params.get("kernel") == "linear" else set())
+        return kind, tuple((x, params[x]) for x in sorted(params) if x not in unused)
+
+    candidates = [(kind, cid, dict(zip(sorted(grid), values))) for kind, grid in grids.items()
+                  for cid, values in enumerate(product(*[grid[x] for x in sorted(grid)]))]
+    fits = list(dict.fromkeys(shared(kind, params) for kind, _, params in candidates))
+
+    def one(task: tuple[tuple, int]) -> dict[tuple, float | None]:
+        (kind, fixed), f = task
+        values = grids[kind].get(SHARING[kind], [DEFAULT_PARAMS[kind][SHARING[kind]]])
+        defaults = {x: v for x, v in DEFAULT_PARAMS[kind].items() if x != SHARING[kind]}
+        models = fit_each(kind, data.where(F.col("fold") != f).drop("fold"), feats, values, seed, **{**defaults, **dict(fixed)})
+        held = data.where(F.col("fold") == f).drop("fold")
+        hits = [m.score(held).select(F.lit(i).alias("i"), (F.col("predicted") == F.col("target")).cast("double").alias("hit"))
+                for i, m in enumerate(models)]
+        found = dict(reduce(DataFrame.unionByName, hits).groupBy("i").agg(F.avg("hit")).collect())
+        return {(kind, fixed, v, f): found.get(i) for i, v in enumerate(values)}
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        accuracy = {key: a for part in pool.map(one, product(fits, range(k))) for key, a in part.items()}
     rows = []
-    for kind, grid in grids.items():
-        keys = sorted(grid)
-        for cid, values in enumerate(product(*[grid[x] for x in keys])):
-            params = dict(zip(keys, values))
-            accs = [a for _, a in _cv_accuracy(train, feats, kind, params, folds, k)]
-            mean = sum(accs) / len(accs)
-            sd = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
-            rows.append((kind, cid, ", ".join(f"{x}={params[x]}" for x in keys), mean, sd))
+    for kind, cid, params in candidates:
+        value = params.get(SHARING[kind], DEFAULT_PARAMS[kind][SHARING[kind]])
+        accs = [a for f in range(k) if (a := accuracy[(*shared(kind, params), value, f)]) is not None]
+        rows.append((kind, cid, ", ".join(f"{x}={params[x]}" for x in sorted(params)),
+                     fmean(accs) if accs else None, pstdev(accs) if accs else None))
     scores = spark.createDataFrame(rows, "model string, candidate int, params string, mean_accuracy double, "
                                          "std_accuracy double")
     from pyspark.sql import Window
