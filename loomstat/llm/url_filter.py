@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.llm.worker_cache import kept
+from loomstat.session import materialize
 
 #: (host, path, verdict): a rule fits the host and its subdomains where the path begins with the rule's.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: Words that mark an address as unwanted for the training of the word model.
 UNWANTED = ("adult", "ads", "bets", "casino", "gambling", "pills", "porn", "sex", "spam", "viagra", "warez")
-#: Distinct words that the models keep, the most frequent first; rarer ones count as unknown.
+#: Most frequent words that each worker holds; the weights of rarer ones are joined as a table.
 VOCABULARY = 50_000
 LONGEST_WORD = 24
 _PARTS = re.compile(r"[^\W\d_]+|\d+")
@@ -83,18 +84,18 @@ class Segmenter:
             "/#" if p.isdigit() else "/" + p.lower() for p in _PARTS.findall(path)]
 
 
-def _word_counts(addresses: DataFrame, titles: DataFrame) -> dict[str, int]:
-    """The most frequent words of hyphenated host names and of page titles; other names may be run together."""
+def _word_counts(addresses: DataFrame, titles: DataFrame, unwanted: Sequence[str]) -> dict[str, int]:
+    """The unwanted and the most frequent words of hyphenated host names and of page titles; other names may be run together."""
     names = addresses.select(F.explode(F.split("host", "[.]")).alias("name")).where(F.col("name").contains("-"))
     parts = names.select(F.explode(F.regexp_extract_all("name", F.lit(r"(\p{L}+)"), 1)).alias("word"))
     spoken = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     top = (parts.unionByName(spoken).where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(VOCABULARY))
+           .orderBy(F.desc(F.col("word").isin(*unwanted)), F.desc("count"), "word").limit(VOCABULARY + len(unwanted)))
     return {row["word"]: row["count"] for row in top.collect()}
 
 
-def _train(addresses: DataFrame, segmenter: Segmenter, unwanted: Sequence[str]) -> tuple[dict[str, float], float]:
-    """Log odds of each token and of an address before any: unwanted against wanted."""
+def _train(addresses: DataFrame, segmenter: Segmenter, unwanted: Sequence[str]) -> tuple[DataFrame, int, float]:
+    """Log odds of each token (token, n, weight), the number of tokens, and the odds of an address before any."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted_counts, unwanted_counts = Counter(), Counter()
         for batch in batches:
@@ -107,14 +108,27 @@ def _train(addresses: DataFrame, segmenter: Segmenter, unwanted: Sequence[str])
             [pa.array(names, pa.string()), pa.array([unwanted_counts[t] for t in names], pa.int64()),
              pa.array([wanted_counts[t] for t in names], pa.int64())], names=["token", "bad", "good"])
 
-    totals = (addresses.mapInArrow(counted, "token string, bad long, good long").groupBy("token")
-              .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
-    rows = totals.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(VOCABULARY).collect()
-    tokens = {r["token"]: (r["bad"], r["good"]) for r in rows}
-    bad_rows, good_rows = tokens.pop("", (0, 0))
-    bad, good = (sum(counts[k] for counts in tokens.values()) + len(tokens) for k in (0, 1))
-    odds = {t: log((b + 1) / max(bad, 1)) - log((g + 1) / max(good, 1)) for t, (b, g) in tokens.items()}
-    return odds, log((bad_rows + 1) / (good_rows + 1))
+    totals = materialize(addresses.mapInArrow(counted, "token string, bad long, good long").groupBy("token")
+                         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-tokens")
+    bad_rows, good_rows = totals.where("token = ''").select("bad", "good").first() or (0, 0)
+    tokens = totals.where("token != ''")
+    n, bad, good = tokens.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    weight = F.log((F.col("bad") + 1) / max(bad + n, 1)) - F.log((F.col("good") + 1) / max(good + n, 1))
+    return (tokens.select("token", (F.col("bad") + F.col("good")).alias("n"), weight.alias("weight")), n,
+            log((bad_rows + 1) / (good_rows + 1)))
+
+
+def _rare_weights(addresses: DataFrame, segmenter: Segmenter, weights: DataFrame, frequent: dict[str, float]) -> DataFrame:
+    """Summed log odds of the tokens of each address that aren't ``frequent``: host, path, rare."""
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(host, path, t) for host, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                     for t in segmenter.tokens(host, path) if t not in frequent]
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], pa.string()) for k in range(3)],
+                                             names=["host", "path", "token"])
+
+    tokens = addresses.mapInArrow(rare, "host string, path string, token string")
+    return tokens.join(weights, "token").groupBy("host", "path").agg(F.sum("weight").alias("rare"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, unwanted: Sequence[str] = UNWANTED,
@@ -131,22 +145,28 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     title = F.regexp_extract(html_col, r"(?is)<title[^>]*>([^<]*)", 1)
     located = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     distinct = located.select("host", "path").where("host != ''").distinct()
-    segmenter = Segmenter(_word_counts(distinct.select("host").distinct(), pages.select(title.alias("title"))))
-    odds, prior = _train(distinct, segmenter, frozenset(unwanted))
+    segmenter = Segmenter(_word_counts(distinct.select("host").distinct(), pages.select(title.alias("title")), unwanted))
+    weights, n_tokens, prior = _train(distinct, segmenter, frozenset(unwanted))
+    odds = {r["token"]: r["weight"] for r in weights.orderBy(F.desc("n"), "token").limit(VOCABULARY).collect()}
+    if n_tokens > VOCABULARY:
+        weighed = located.join(_rare_weights(distinct, segmenter, weights, odds), ["host", "path"], "left").select(
+            "id", "host", "path", F.coalesce("rare", F.lit(0.0)).alias("rare"))
+    else:
+        weighed = located.withColumn("rare", F.lit(0.0))
     name = uuid.uuid4().hex
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = kept("url-words", lambda: segmenter, name)
         for batch in batches:
             verdicts = []
-            for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for host, path, rare in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 scores = [odds.get(t, 0.0) for t in splitter.tokens(host, path)]
-                verdicts.append("block" if scores and prior + sum(scores) > 0 else "allow")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(verdicts, pa.string())],
+                verdicts.append("block" if scores and prior + sum(scores) + rare > 0 else "allow")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(verdicts, pa.string())],
                                              names=["id", "host", "path", "judged"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    scored = located.mapInArrow(judged, f"id {kind}, host string, path string, judged string")
+    scored = weighed.mapInArrow(judged, f"id {kind}, host string, path string, judged string")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     return scored.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"),
                          F.coalesce(verdict, "judged").alias("verdict"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from loomstat.llm import url_filter
 from loomstat.llm.embedding_duplicates import embedding_duplicates
 from loomstat.llm.url_filter import Segmenter, filter_urls
 
@@ -25,6 +26,15 @@ def test_rules_and_words_judge_addresses(spark):
     assert filter_urls(pages.limit(0)).count() == 0
 
 
+def test_rare_words_weigh_too(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "VOCABULARY", 3)
+    urls = [f"http://cheap-pills{i}.com/a" for i in range(9)] + [f"http://garden-tools{i}.com/a" for i in range(30)] + [
+        "http://cheappills.com/new", "http://gardentools.com/new"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    verdicts = [r.verdict for r in filter_urls(pages).orderBy("page_id").collect()]
+    assert verdicts == ["block"] * 9 + ["allow"] * 30 + ["block", "allow"]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 16))
