@@ -344,7 +344,7 @@ def binary_metrics(scaled: DataFrame) -> DataFrame:
 SPLITS = [(0.4, 0.1), (0.3, 0.1), (0.2, 0.1), (0.1, 0.1)]  # (test, validation) shares
 
 
-def split_comparison(cleaned: DataFrame, encoded: DataFrame, k: int = 3, seed: int = SEED,
+def split_comparison(cleaned: DataFrame, encoded: DataFrame, k: int = 10, seed: int = SEED,
                      parallelism: int = 6) -> DataFrame:
     """Models x splits x (cross-validation, validation, test) metrics.
 

@@ -78,6 +78,10 @@ def test_grids_hold_every_combination():
     assert inspect.signature(sleep.grid_search).parameters["k"].default == 10
 
 
+def test_split_comparison_uses_ten_folds():
+    assert inspect.signature(sleep.split_comparison).parameters["k"].default == 10
+
+
 def test_grid_search_scores_every_combination(scaled):
     grids = {"svm": {"kernel": ["linear", "rbf"], "C": [0.1, 10.0], "gamma": [0.1, 1.0]},
              "boosted": {"trees": [2, 4], "depth": [2], "step": [0.1]}, "forest": {"trees": [3, 6], "min_leaf": [1, 4]}}
