@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm import (embedding_duplicates, fingerprints, mixing, near_duplicates, pieces, sharding,
-                          token_counts, token_files, toxicity, url_filter)
+                          token_counts, token_files, toxicity, url_filter, whitening)
 from loomstat.session import new_run_dir, table_path
 
 
@@ -74,3 +74,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharding.write_shards(docs, path)
     written = docs.select("doc_id").schema.add("shard", "integer")
     return spark.read.schema(written).parquet(path)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the eight directions of greatest spread: vec_id, component, whitened and how good the fit is."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
