@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import (embedding_duplicates, fingerprints, mixing, near_duplicates, pieces, sharding,
+from loomstat.llm import (bpe, embedding_duplicates, fingerprints, mixing, near_duplicates, pieces, sharding,
                           token_counts, token_files, toxicity, url_filter, whitening)
 from loomstat.session import new_run_dir, table_path
 
@@ -79,3 +79,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding on the eight directions of greatest spread: vec_id, component, whitened and how good the fit is."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def document_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document and their text again, as digests: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    coded = bpe.decode_bpe(bpe.encode_bpe(_table(spark, data_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
