@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import (bpe, embedding_duplicates, fingerprints, mixing, near_duplicates, pieces, sharding,
+from loomstat.llm import (bpe, collocations, embedding_duplicates, fingerprints, mixing, near_duplicates, pieces, sharding,
                           token_counts, token_files, toxicity, url_filter, whitening)
 from loomstat.session import new_run_dir, table_path
 
@@ -87,3 +87,8 @@ def document_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 closest collocations of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
