@@ -26,9 +26,9 @@ from loomstat.session import materialize
 #: Words of the longest phrases; three numbers of 21 bits make up a pointer's key.
 LONGEST = 3
 CHUNK_WORDS = 1 << 20
-SLICE = 1 << 23
+SLICE = 1 << 22
 #: Pointers that one task sorts, and documents and pointers of each that show where to cut the ranges.
-TASK_POINTERS = 2_000_000
+TASK_POINTERS = 1_000_000
 SAMPLED_DOCUMENTS = 2_000
 SAMPLED_POINTERS = 50
 #: What a byte is: part of a word, space between words, or the end of a piece that no phrase crosses.
@@ -50,9 +50,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = offsets[:-1][offsets[:-1] < len(data)]
     begins[cuts] = inside[cuts]
     starts = np.flatnonzero(begins)
-    piece = np.cumsum(kind == _END)[starts] + np.searchsorted(offsets, starts, side="right")
+    piece = np.cumsum(kind == _END, dtype=np.int32)[starts] + np.searchsorted(offsets, starts, side="right")
     letters = _LOWER[data[inside]]
-    edges = np.append((np.cumsum(inside) - 1)[starts], len(letters))
+    edges = np.append(np.cumsum(inside, dtype=np.int32)[starts].astype(np.int64) - 1, len(letters))
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
     return words, piece
 
