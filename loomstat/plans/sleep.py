@@ -10,18 +10,20 @@ columns); everything else stays in Spark.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import product
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.correlation import pearson
 from loomstat.functions.labels import correlation_strength
-from loomstat.operators.classify import SHARING, binary_counts, exact_split, fit_binary, fit_each, stratified_folds
+from loomstat.operators.classify import binary_counts, exact_split, fit_binary, stratified_folds
+from loomstat.operators.kernel_search import svm_fold_hits
 from loomstat.operators.ordinal import with_position
+from loomstat.operators.tree_search import tree_fold_hits
 from loomstat.session import materialize
 from loomstat.sources import landed
 
@@ -42,12 +44,13 @@ DEFAULT_PARAMS = {
     "boosted": {"trees": 30, "depth": 3, "step": 0.1},
     "forest": {"trees": 50, "depth": 8, "features": "sqrt"},
 }
-# Every combination is scored; a forest depth of 30, the most MLlib grows, stands for unlimited.
+# Every combination is scored.
 DEFAULT_GRIDS = {
     "svm": {"kernel": ["linear", "rbf", "poly", "sigmoid"], "C": [0.001, 0.01, 0.1, 1.0, 10.0],
             "gamma": [0.001, 0.01, 0.1, 1.0, 10.0]},
-    "boosted": {"trees": [50, 100, 150, 200], "depth": [3, 5, 7, 9, 11], "step": [0.01, 0.1, 0.2]},
-    "forest": {"trees": [100, 200, 300], "depth": [30, 10, 20], "min_leaf": [1, 2, 4]},
+    "boosted": {"trees": [50, 100, 150, 200], "depth": [3, 5, 7, 9, 11], "step": [0.01, 0.1, 0.2],
+                "l1": [0.0, 0.01, 0.1, 1.0]},
+    "forest": {"trees": [100, 200, 300], "depth": [None, 10, 20], "min_split": [2, 5, 10], "min_leaf": [1, 2, 4]},
 }
 SEED = 123
 
@@ -281,14 +284,11 @@ def cross_val_accuracy(scaled: DataFrame, k: int = 10, seed: int = SEED,
         summary.select("model", F.lit(None).cast("int").alias("fold"), "accuracy", "deviation"))
 
 
-def grid_search(scaled: DataFrame, grids: dict[str, dict] | None = None, k: int = 10,
-                seed: int = SEED, parallelism: int = 8) -> DataFrame:
-    """Cross-validated accuracy of every parameter combination; the best flagged.
+def grid_search(scaled: DataFrame, grids: dict[str, dict] | None = None, k: int = 10, seed: int = SEED) -> DataFrame:
+    """Cross-validated accuracy of every parameter combination; the best of each model flagged.
 
-    Ties go to the first combination in grid order.  Combinations that differ
-    only in C or in the number of trees share their kernel map or their trees,
-    and a linear kernel is fitted once for all gammas.  A fold without rows
-    does not count.
+    Each grid names all parameters of its model.  Ties go to the first
+    combination in grid order.  A fold without rows does not count.
     """
     spark = scaled.sparkSession
     grids = grids or DEFAULT_GRIDS
@@ -296,41 +296,29 @@ def grid_search(scaled: DataFrame, grids: dict[str, dict] | None = None, k: int
     feats = feature_columns(scaled)
     folds = stratified_folds(train, "person_id", "target", k, seed)
     data = materialize(train.join(folds, on="person_id"), "sleep-grid-folds")
-
-    def shared(kind: str, params: dict) -> tuple:
-        unused = {SHARING[kind]} | ({"gamma"} if params.get("kernel") == "linear" else set())
-        return kind, tuple((x, params[x]) for x in sorted(params) if x not in unused)
-
-    candidates = [(kind, cid, dict(zip(sorted(grid), values))) for kind, grid in grids.items()
-                  for cid, values in enumerate(product(*[grid[x] for x in sorted(grid)]))]
-    fits = list(dict.fromkeys(shared(kind, params) for kind, _, params in candidates))
-
-    def one(task: tuple[tuple, int]) -> dict[tuple, float | None]:
-        (kind, fixed), f = task
-        values = grids[kind].get(SHARING[kind], [DEFAULT_PARAMS[kind][SHARING[kind]]])
-        defaults = {x: v for x, v in DEFAULT_PARAMS[kind].items() if x != SHARING[kind]}
-        models = fit_each(kind, data.where(F.col("fold") != f).drop("fold"), feats, values, seed, **{**defaults, **dict(fixed)})
-        held = data.where(F.col("fold") == f).drop("fold")
-        hits = [m.score(held).select(F.lit(i).alias("i"), (F.col("predicted") == F.col("target")).cast("double").alias("hit"))
-                for i, m in enumerate(models)]
-        found = dict(reduce(DataFrame.unionByName, hits).groupBy("i").agg(F.avg("hit")).collect())
-        return {(kind, fixed, v, f): found.get(i) for i, v in enumerate(values)}
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        accuracy = {key: a for part in pool.map(one, product(fits, range(k))) for key, a in part.items()}
+    shares = defaultdict(dict)  # accuracy by fold of each combination
+    if not data.isEmpty():
+        if svm := grids.get("svm"):
+            kernels = [(kernel, gamma) for kernel in svm["kernel"] for gamma in svm["gamma"][:1 if kernel == "linear" else None]]
+            for row in svm_fold_hits(data, feats, kernels, svm["C"], k, seed).itertuples():
+                kernel, gamma = kernels[row.kernel]
+                for each in svm["gamma"] if kernel == "linear" else [gamma]:  # a linear kernel has no gamma
+                    shares["svm", row.cost, each, kernel][row.fold] = row.hits / row.n if row.n else None
+        if grids.get("boosted") or grids.get("forest"):
+            found = tree_fold_hits(data, feats, grids.get("boosted", {}), grids.get("forest", {}), k, seed)
+            for row in found.to_dict("records"):
+                combination = tuple(row[x] for x in sorted(grids[row["model"]]))
+                shares[(row["model"], *combination)][row["fold"]] = row["hits"] / row["n"]
     rows = []
-    for kind, cid, params in candidates:
-        value = params.get(SHARING[kind], DEFAULT_PARAMS[kind][SHARING[kind]])
-        accs = [a for f in range(k) if (a := accuracy[(*shared(kind, params), value, f)]) is not None]
-        rows.append((kind, cid, ", ".join(f"{x}={params[x]}" for x in sorted(params)),
-                     fmean(accs) if accs else None, pstdev(accs) if accs else None))
+    for kind, grid in grids.items():
+        for number, values in enumerate(product(*[grid[x] for x in sorted(grid)])):
+            accuracies = [a for _, a in sorted(shares[(kind, *values)].items()) if a is not None]
+            rows.append((kind, number, ", ".join(f"{x}={v}" for x, v in zip(sorted(grid), values)),
+                         fmean(accuracies) if accuracies else None, pstdev(accuracies) if accuracies else None))
     scores = spark.createDataFrame(rows, "model string, candidate int, params string, mean_accuracy double, "
                                          "std_accuracy double")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("model").orderBy(F.desc("mean_accuracy"), "candidate")  # one row per candidate
-    return scores.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "is_best", F.col("rank") == 1)
+    return scores.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
 
 
 def binary_metrics(scaled: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Sleep classifiers and imputation: quality on held-out rows, invariants."""
 
 import inspect
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from loomstat.operators.classify import fit_binary, fit_each
 from loomstat.plans import sleep
 
 
@@ -72,30 +70,17 @@ def test_cross_val_accuracy_means(scaled):
     assert per_fold.groupby("model").size().eq(10).all()
 
 
-def test_grids_hold_every_combination():
-    sizes = {kind: math.prod(map(len, grid.values())) for kind, grid in sleep.DEFAULT_GRIDS.items()}
-    assert sizes == {"svm": 100, "boosted": 60, "forest": 27}
-    assert inspect.signature(sleep.grid_search).parameters["k"].default == 10
-
-
-def test_split_comparison_uses_ten_folds():
-    assert inspect.signature(sleep.split_comparison).parameters["k"].default == 10
-
-
 def test_grid_search_scores_every_combination(scaled):
-    grids = {"svm": {"kernel": ["linear", "rbf"], "C": [0.1, 10.0], "gamma": [0.1, 1.0]},
-             "boosted": {"trees": [2, 4], "depth": [2], "step": [0.1]}, "forest": {"trees": [3, 6], "min_leaf": [1, 4]}}
-    out = sleep.grid_search(scaled, grids, k=2).toPandas()
-    assert out.groupby("model").size().to_dict() == {"svm": 8, "boosted": 2, "forest": 4}
+    out = sleep.grid_search(scaled).toPandas()
+    assert out.groupby("model").size().to_dict() == {"svm": 100, "boosted": 240, "forest": 81}
+    assert out["params"].groupby(out["model"]).nunique().sum() == 421
     assert out["mean_accuracy"].between(0.5, 1).all() and out["is_best"].sum() == 3
+    best = out[out["is_best"]].set_index("model")["mean_accuracy"]
+    assert (best >= 0.88).all()
 
 
-def test_first_trees_equal_a_smaller_boosted_fit(scaled):
-    train = sleep.binary_rows(scaled).where("split = 'train'").drop("split")
-    feats = sleep.feature_columns(scaled)
-    few, _ = fit_each("boosted", train, feats, [3, 6], depth=2)
-    alone = fit_binary("boosted", train, feats, trees=3, depth=2)
-    assert few.score(train).exceptAll(alone.score(train)).count() == 0
+def test_split_comparison_uses_ten_folds():
+    assert inspect.signature(sleep.split_comparison).parameters["k"].default == 10
 
 
 def test_encoded_correlation_matches_pandas(spark):
