@@ -15,7 +15,6 @@ coefficients get the minimum-norm solution (pseudo-inverse).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -108,7 +107,7 @@ def moments(
     v = [F.lit(1.0)] + scaler.standardized(p)
     w = weight if weight is not None else F.lit(1.0)
     aggs = [F.sum(w * v[i] * v[j]).alias(f"m{i}_{j}") for i, j in _pairs(p + 2)]
-    return framed.groupBy(*by).agg(*aggs)
+    return framed.groupBy(*by).agg(*aggs).where("m0_0 is not null")  # without rows there are no sums
 
 
 def _matrix(values: np.ndarray, p: int) -> np.ndarray:
@@ -284,12 +283,35 @@ def hashed_uniforms(seed: int, replicates: np.ndarray, keys: np.ndarray) -> np.n
     return (h >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
 
 
-def _poisson_one_thresholds(kmax: int = 20) -> np.ndarray:
-    probs = [math.exp(-1.0) / math.factorial(k) for k in range(kmax + 1)]
-    return np.cumsum(probs)
+#: Rows whose draws are made together, and rows that one task resamples.
+_CHUNK_ROWS = 2048
+_BLOCK_ROWS = 50_000
 
 
-_POISSON_CUM = _poisson_one_thresholds()
+def block_draws(sizes: np.ndarray, block: int, replicates: int, seed: int) -> np.ndarray:
+    """How many of its n draws each replicate takes from one of several blocks of rows, n in all.
+
+    The draws are halved over ranges of blocks by binomials that depend on the
+    seed and the range alone, so tasks agree without sharing their counts.
+    """
+    ends = np.append(0, np.cumsum(sizes))
+    low, high, draws = 0, len(sizes), np.full(replicates, ends[-1])
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (ends[middle] - ends[low]) / max(ends[high] - ends[low], 1)
+        left = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, left) if block < middle else (middle, high, draws - left)
+    return draws
+
+
+def chunk_draws(rows: int, draws: np.ndarray, rng: np.random.Generator) -> Iterator[tuple[int, np.ndarray]]:
+    """Chunks of a block's rows: where each begins, and how often every replicate draws each of its rows."""
+    for start in range(0, rows, _CHUNK_ROWS):
+        size = min(_CHUNK_ROWS, rows - start)
+        here = rng.binomial(draws, size / (rows - start))
+        draws = draws - here
+        drawn = np.repeat(np.arange(len(here)), here) * size + rng.integers(0, size, here.sum())
+        yield start, np.bincount(drawn, minlength=len(here) * size).reshape(len(here), size).astype(float)
 
 
 def bootstrap_moments(
@@ -299,16 +321,15 @@ def bootstrap_moments(
     replicates: int,
     seed: int,
     key: str = "key",
-    chunk: int = 2048,
 ) -> DataFrame:
-    """Weighted moments of every bootstrap replicate, plus one drawn row each.
-
-    Each row gets a Poisson(1) count per replicate (the Poisson bootstrap:
-    resampling with replacement without a global row count).  Every task
-    multiplies its B x R weight matrix by its rows' moment products with BLAS
-    and emits B partial rows; Spark sums them per replicate.  Each replicate
-    also draws one of its resampled rows with probability proportional to its
-    count (keyed reservoir sampling), used for a random residual.
+    """Moments of every bootstrap replicate, plus one drawn row each.
+
+    A replicate draws as many rows as there are, with replacement.  Rows are
+    dealt to blocks by their unique ``key``; a task multiplies the counts of
+    its block's rows by their moment products with BLAS and emits one partial
+    row per replicate, which Spark sums.  Each replicate also draws one of its
+    resampled rows with probability proportional to its count (keyed reservoir
+    sampling), used for a random residual.  Partitioning and retries change no draw.
     """
     size = p + 2
     pairs = _pairs(size)
@@ -322,43 +343,36 @@ def bootstrap_moments(
     )
     xcols = [f"x{i}" for i in range(p)] + ["y"]
     reps = np.arange(replicates, dtype=np.int64)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    blocks = framed.count() // _BLOCK_ROWS + 1
+    dealt = framed.select(key, *xcols, F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"))
+    sizes = np.zeros(blocks, dtype=np.int64)
+    for row in dealt.groupBy("block").count().collect():
+        sizes[row["block"]] = row["count"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        block, rows = int(rows["block"].iloc[0]), rows.sort_values(key)
+        z = (rows[xcols].to_numpy(dtype=float) - mean) / scale
+        v = np.hstack([np.ones((len(rows), 1)), z])
+        keys = rows[key].to_numpy().astype(np.int64)
         acc = np.zeros((replicates, len(pairs)))
-        best_key = np.full(replicates, -np.inf)
-        best_v = np.zeros((replicates, size))
-        seen = False
-        for pdf in batches:
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start:start + chunk]
-                if part.empty:
-                    continue
-                seen = True
-                z = (part[xcols].to_numpy(dtype=float) - mean) / scale
-                v = np.hstack([np.ones((len(part), 1)), z])
-                prods = np.stack([v[:, i] * v[:, j] for i, j in pairs], axis=1)
-                keys = part[key].to_numpy().astype(np.int64)
-                u = hashed_uniforms(seed, reps, keys)
-                w = np.searchsorted(_POISSON_CUM, u, side="right").astype(float)
-                acc += w @ prods
-                u2 = hashed_uniforms(seed + 7919, reps, keys)
-                with np.errstate(divide="ignore"):
-                    rkey = np.where(w > 0, np.log(np.maximum(u2, 1e-300)) / np.maximum(w, 1e-300), -np.inf)
-                arg = rkey.argmax(axis=1)
-                top = rkey[np.arange(replicates), arg]
-                better = top > best_key
-                best_key = np.where(better, top, best_key)
-                best_v[better] = v[arg[better]]
-        if not seen:
-            return
+        best_key, best_v = np.full(replicates, -np.inf), np.zeros((replicates, size))
+        draws = block_draws(sizes, block, replicates, seed)
+        for start, w in chunk_draws(len(rows), draws, np.random.default_rng([seed, block, blocks, 1])):
+            part = v[start:start + w.shape[1]]
+            acc += w @ np.stack([part[:, i] * part[:, j] for i, j in pairs], axis=1)
+            chance = hashed_uniforms(seed + 7919, reps, keys[start:start + w.shape[1]])
+            with np.errstate(divide="ignore"):
+                order = np.where(w > 0, np.log(np.maximum(chance, 1e-300)) / np.maximum(w, 1e-300), -np.inf)
+            at = order.argmax(axis=1)
+            top = order[reps, at]
+            better = top > best_key
+            best_key = np.where(better, top, best_key)
+            best_v[better] = part[at[better]]
         out = pd.DataFrame(acc, columns=names)
         out.insert(0, "replicate", reps.astype(np.int32))
-        out["pick_key"] = best_key
-        out["pick_v"] = list(best_v)
-        yield out
+        return out.assign(pick_key=best_key, pick_v=list(best_v))
 
-    partial = framed.select(key, *xcols).mapInPandas(run, out_schema)
-    return partial.groupBy("replicate").agg(
+    return dealt.groupBy("block").applyInPandas(run, out_schema).groupBy("replicate").agg(
         *[F.sum(n).alias(n) for n in names],
         F.max_by("pick_v", "pick_key").alias("pick_v"),
     )

@@ -9,8 +9,11 @@ result tables and model parameters reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from loomstat.operators.regression import (
     solve,
 )
 from loomstat.operators.smoothing import lowess
+from loomstat.session import materialize
 from loomstat.sources import landed
 from loomstat.sources.cars import CAR_COLUMNS, complete_cars, parse_car_lines, reject_report
 
@@ -199,9 +203,9 @@ def mpg_edge_count(full: DataFrame) -> DataFrame:
 
 def equal_width_histogram(full: DataFrame) -> DataFrame:
     e = mpg_edge_count(full)
-    ks = e.select(F.explode(F.array(
+    ks = e.select(F.explode(F.array_distinct(F.array(
         F.greatest(F.lit(1), F.floor(F.col("edges") / 2)).cast("int"),
-        F.col("edges").cast("int"), (2 * F.col("edges")).cast("int"))).alias("k")) \
+        F.col("edges").cast("int"), (2 * F.col("edges")).cast("int")))).alias("k")) \
         .withColumn("variable", F.lit("mpg"))
     long = full.select(F.lit("mpg").alias("variable"), F.col("mpg").alias("value"))
     h = equal_width_counts(long, ks)
@@ -231,13 +235,12 @@ def box_stats(all_cars: DataFrame) -> DataFrame:
         F.col("n_outliers").cast("long").alias("n_outliers"))
 
 
-def pair_grid(full: DataFrame, bins: int = 10) -> DataFrame:
-    cols = CAR_COLUMNS
-    stats = full.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
-                     *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols]).first()
-    joined = full
+def _pair_cells(full: DataFrame, columns: list[str], bins: int, by: list[str]) -> DataFrame:
+    """Cars in each cell of each pair of columns, on equal-width bins over the range of all cars, within ``by``."""
+    stats = full.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in columns],
+                     *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in columns]).first()
     binc = {}
-    for c in cols:
+    for c in columns:
         lo_v, hi_v = stats[f"lo_{c}"], stats[f"hi_{c}"]
         if lo_v is None or hi_v is None or hi_v <= lo_v:
             binc[c] = F.lit(0)
@@ -245,12 +248,22 @@ def pair_grid(full: DataFrame, bins: int = 10) -> DataFrame:
         w = (hi_v - lo_v) / bins
         raw = F.floor((F.col(c).cast("double") - F.lit(lo_v)) / F.lit(w)).cast("int")
         binc[c] = F.least(raw, F.lit(bins - 1))
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i + 1:]]
-    cells = joined.select(F.explode(F.array(*[
+    pairs = [(x, y) for i, x in enumerate(columns) for y in columns[i + 1:]]
+    cells = full.select(*by, F.inline(F.array(*[
         F.struct(F.lit(x).alias("x_var"), F.lit(y).alias("y_var"),
-                 binc[x].alias("x_bin"), binc[y].alias("y_bin")) for x, y in pairs])).alias("c"))
-    return cells.groupBy("c.x_var", "c.y_var", "c.x_bin", "c.y_bin").agg(F.count("*").alias("n")) \
-        .select("x_var", "y_var", F.col("x_bin").cast("int"), F.col("y_bin").cast("int"), "n")
+                 binc[x].cast("int").alias("x_bin"), binc[y].cast("int").alias("y_bin")) for x, y in pairs])))
+    return cells.groupBy(*by, "x_var", "y_var", "x_bin", "y_bin").agg(F.count("*").alias("n"))
+
+
+def pair_grid(full: DataFrame, bins: int = 10) -> DataFrame:
+    return _pair_cells(full, CAR_COLUMNS, bins, [])
+
+
+def grouped_pair_grid(full: DataFrame, bins: int = 10) -> DataFrame:
+    """The pair grid within each number of cylinders, with the group's share of all cars in the cell."""
+    cells = _pair_cells(full, [c for c in CAR_COLUMNS if c != "cylinders"], bins, ["cylinders"])
+    everyone = Window.partitionBy("x_var", "y_var", "x_bin", "y_bin")
+    return cells.withColumn("share", F.col("n") / F.sum("n").over(everyone))
 
 
 def _mpg_bins(full: DataFrame, k: int = 11) -> DataFrame:
@@ -303,8 +316,20 @@ def _lognormal_profile(mpg: DataFrame, locs: list[float]) -> list[tuple[float, f
     return out
 
 
-def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame:
-    """Three-parameter log-normal by profile likelihood over loc.
+@dataclass
+class LogNormal:
+    """A fitted three-parameter log-normal, with the range of the values it was fitted to."""
+
+    shape: float
+    loc: float
+    scale: float
+    log_likelihood: float
+    low: float
+    high: float
+
+
+def search_lognormal(full: DataFrame, grid: int = 64, rounds: int = 4) -> LogNormal | None:
+    """Log-normal of mpg by profile likelihood over loc; None without cars, or if all have the same mpg.
 
     For a fixed loc the maximum-likelihood shape and scale are the deviation
     and exp(mean) of log(x - loc); loc is searched on a log-spaced grid of
@@ -314,6 +339,8 @@ def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame
     mpg = full.select(F.col("mpg").cast("double").alias("v")).where(F.col("v").isNotNull()).cache()
     mm = mpg.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = mm["lo"], mm["hi"]
+    if lo is None or lo == hi:
+        return None
     span = max(hi - lo, 1e-9)
     dists = list(np.geomspace(span, span * 1e-9, grid))
     best = None
@@ -325,7 +352,15 @@ def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame
         dists = [d for d in np.geomspace(d0 * 4, d0 / 4, grid) if d <= span]
     mpg.unpersist()
     loc, ll, shape, scale = best
-    h = _mpg_bins(full)
+    return LogNormal(shape, loc, scale, ll, lo, hi)
+
+
+def lognormal_fit(full: DataFrame) -> DataFrame:
+    """Cumulative shares of mpg over equal bins against those of the fitted log-normal; no rows without a fit."""
+    found, h = search_lognormal(full), _mpg_bins(full)
+    if found is None:
+        found, h = LogNormal(1.0, 0.0, 1.0, 0.0, 0.0, 0.0), h.limit(0)
+    loc, ll, shape, scale = found.loc, found.log_likelihood, found.shape, found.scale
     run = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     cdf = normal_cdf((F.log(F.col("upper") - F.lit(loc)) - F.lit(math.log(scale))) / F.lit(shape))
     out = h.select(F.col("bin").cast("int").alias("bin"), "upper",
@@ -338,6 +373,22 @@ def lognormal_fit(full: DataFrame, grid: int = 64, rounds: int = 4) -> DataFrame
                       F.lit(ll).alias("log_likelihood"), "total_abs_gap")
 
 
+def lognormal_density(full: DataFrame, points: int = 100) -> DataFrame:
+    """Density of the fitted log-normal at evenly spaced mpg: position, x, density, shape, loc, scale.
+
+    No rows without a fit.
+    """
+    found = search_lognormal(full)
+    if found is None:
+        points, found = 0, LogNormal(1.0, 0.0, 1.0, 0.0, 0.0, 0.0)
+    shape, loc, scale = (F.lit(float(v)) for v in (found.shape, found.loc, found.scale))
+    x = F.lit(found.low) + F.col("id") * (found.high - found.low) / (points - 1)
+    above = F.col("x") - loc
+    density = F.exp(-F.pow(F.log(above / scale) / shape, 2) / 2) / (above * shape * math.sqrt(2 * math.pi))
+    return full.sparkSession.range(points).select(F.col("id").cast("int").alias("position"), x.alias("x")).select(
+        "position", "x", density.alias("density"), shape.alias("shape"), loc.alias("loc"), scale.alias("scale"))
+
+
 def normal_probabilities(full: DataFrame) -> DataFrame:
     g = full.rollup("model_year").agg(
         F.count("mpg").alias("n"), F.avg("mpg").alias("mu"), F.stddev_pop("mpg").alias("sigma"))
@@ -384,10 +435,11 @@ def ols_fit(full: DataFrame) -> DataFrame:
 
 
 def final_coefficients(full: DataFrame) -> list[float]:
-    """Full-data coefficients of the final model (k numbers on the driver)."""
+    """Full-data coefficients of the final model (k numbers on the driver); zeros without rows."""
     d = final_design()
     framed, sc, p = _prepare(full, d)
-    return list(solve(moments(framed, sc, p), sc, p).first()["coef"])
+    fit = solve(moments(framed, sc, p), sc, p).first()
+    return list(fit["coef"]) if fit else [0.0] * d.k
 
 
 def ols_predict(full: DataFrame) -> DataFrame:
@@ -601,6 +653,14 @@ def learning_curve(full: DataFrame, rounds: int = 3, k: int = 10, seed: int = 11
         (F.col("test_mean") + 2 * F.col("test_sd")).alias("test_hi"))
 
 
+def _drawn_residuals(drawn: DataFrame, fits: DataFrame, sc: Scaler, p: int) -> DataFrame:
+    """Coefficients of each replicate, and the residual that its drawn row has under them."""
+    pick = drawn.select("replicate", "pick_v").join(fits.select("replicate", "coef", "beta_std"), on="replicate")
+    resid = F.lit(float(sc.scale[-1])) * (F.element_at("pick_v", p + 2) - F.aggregate(
+        F.zip_with(F.slice("pick_v", 1, p + 1), "beta_std", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))
+    return pick.select("replicate", "coef", resid.alias("resid"))
+
+
 def prediction_interval(full: DataFrame, queries: DataFrame | None = None, replicates: int = 1000,
                         seed: int = 99) -> DataFrame:
     """Bootstrap prediction intervals: refit, predict, add a drawn residual."""
@@ -608,11 +668,7 @@ def prediction_interval(full: DataFrame, queries: DataFrame | None = None, repli
     q = queries if queries is not None else full.orderBy("line_id").limit(3)
     framed, sc, p, bm, fits = _replicate_fits(full, d, replicates, seed)
     sy = float(sc.scale[-1])
-    # residual of the drawn row under its replicate's fit (standardized units)
-    pick = bm.select("replicate", "pick_v").join(fits.select("replicate", "coef", "beta_std"), on="replicate")
-    resid = F.lit(sy) * (F.element_at("pick_v", p + 2) - F.aggregate(
-        F.zip_with(F.slice("pick_v", 1, p + 1), "beta_std", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))
-    per_rep = pick.select("replicate", "coef", resid.alias("resid"))
+    per_rep = _drawn_residuals(bm, fits, sc, p)
     # the query cars are a handful of rows: their design vectors become literals
     qrows = d.frame(q, ("line_id",)).collect()
     sims = per_rep.select(F.explode(F.array(*[
@@ -627,6 +683,48 @@ def prediction_interval(full: DataFrame, queries: DataFrame | None = None, repli
     return point.join(ci, on="line_id").select("line_id", "predicted", "lo", "hi")
 
 
+def interval_comparison(full: DataFrame, k: int = 10, replicates: int = 1000, seed: int = 31) -> DataFrame:
+    """Held-out 95% bounds of mpg by the null model and the final model: approach, n, coverage, mean_width, mean_abs_error.
+
+    Each car is judged by models of the cars in the other folds.  The
+    replicates' coefficients and residuals, whose number doesn't depend on the
+    data, go to the tasks, which take the quantiles of a car's simulated values
+    in arrays.
+    """
+    d = final_design()
+    rows = materialize(full.join(kfold_assign(full, k), on="line_id"), "interval-folds")
+    framed, sc, p = _prepare(rows, d, ("line_id", "fold"))
+    elsewhere = [F.when(F.col("fold") != f, F.col("y")) for f in range(k)]
+    known = framed.agg(*[F.avg(y) for y in elsewhere], *[F.stddev_pop(y) for y in elsewhere]).first()
+    means, deviations = np.array(known[:k], dtype=float), np.array(known[k:], dtype=float)
+    models, simulated = np.full((k, p + 1), np.nan), np.full((k, replicates, p + 2), np.nan)
+    for f in range(k):
+        others = framed.where(F.col("fold") != f).withColumnRenamed("line_id", "key")
+        if fit := solve(moments(others, sc, p), sc, p).first():
+            models[f] = fit["coef"]
+            drawn = materialize(bootstrap_moments(others, sc, p, replicates, seed + f), "interval-replicates")
+            for row in _drawn_residuals(drawn, solve(drawn, sc, p, by=["replicate"]), sc, p).collect():
+                simulated[f, row["replicate"]] = [*row["coef"], row["resid"]]
+    shares = [cunnane_fraction(0.025, replicates), cunnane_fraction(0.975, replicates)]
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, cars_of in batch.groupby("fold"):
+                for at in range(0, len(cars_of), 2_000):
+                    part = cars_of.iloc[at:at + 2_000]
+                    x = np.column_stack([np.ones(len(part)), part[[f"x{i}" for i in range(p)]].to_numpy(float), np.ones(len(part))])
+                    low, high = np.quantile(x @ simulated[fold].T, shares, axis=1)
+                    y, spread = part["y"].to_numpy(), 1.96 * deviations[fold]
+                    for approach, guess, a, b in (("linear", x[:, :-1] @ models[fold], low, high),
+                                                  ("null", means[fold], means[fold] - spread, means[fold] + spread)):
+                        yield pd.DataFrame({"approach": approach, "inside": ((a <= y) & (y <= b)).astype(float),
+                                            "width": b - a, "error": np.abs(y - guess)})
+
+    return (framed.mapInPandas(judged, "approach string, inside double, width double, error double")
+            .groupBy("approach").agg(F.count("*").alias("n"), F.avg("inside").alias("coverage"),
+                                     F.avg("width").alias("mean_width"), F.avg("error").alias("mean_abs_error")))
+
+
 ORDERED_PREDICTORS = ["cylinders", "horsepower", "weight", "model_year", "origin"]
 
 
@@ -654,12 +752,13 @@ def lowess_smooth(full: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def car_records_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cars; lines that do not parse and missing cells are stored beside them with their reasons."""
+    materialize(reject_report(landed.car_lines(spark, data_dir)), "car-rejects")
     return cars(spark, data_dir)
 
 
 def car_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the lines that do not parse and the missing cells, with reasons and their counts."""
-    from loomstat.session import materialize
     report = materialize(reject_report(landed.car_lines(spark, data_dir)), "car-quarantine")
     counts = report.groupBy("reason", "column_name").agg(F.count("*").alias("n")).select(
         F.col("reason").alias("_r"), F.col("column_name").alias("_c"), "n")
@@ -686,7 +785,6 @@ def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Jobs that pass over the cars several times (scaling, positions, moments)
     then read typed columns instead of re-parsing the text lines each time.
     """
-    from loomstat.session import materialize
     _ckpt(spark)
     return materialize(complete(spark, data_dir), "complete-cars")
 
@@ -702,6 +800,9 @@ fuel_correlations_job = _on_complete(correlations)
 fuel_fd_histogram_job = _on_complete(fd_histogram)
 fuel_equal_width_histogram_job = _on_complete(equal_width_histogram)
 fuel_pair_grid_job = _on_complete(pair_grid)
+fuel_grouped_pair_grid_job = _on_complete(grouped_pair_grid)
+fuel_lognormal_density_job = _on_complete(lognormal_density)
+fuel_interval_comparison_job = _on_complete(interval_comparison)
 fuel_normal_fit_gap_job = _on_complete(normal_fit_gap)
 fuel_uniform_gap_job = _on_complete(uniform_gap)
 fuel_normal_probabilities_job = _on_complete(normal_probabilities)

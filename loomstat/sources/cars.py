@@ -36,7 +36,7 @@ MAY_BE_MISSING = {"horsepower"}
 class ParsedCars:
     cars: DataFrame          # line_id + typed columns + car_name
     quarantine: DataFrame    # line_id, line, reason
-    missing_cells: DataFrame  # column_name, n, line_ids
+    missing_cells: DataFrame  # line_id, column_name
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
@@ -44,10 +44,9 @@ def _tokens(lines: DataFrame) -> DataFrame:
 
     A line with a fault other than ``missing_cell`` does not parse.
     """
-    tok = lines.select(
-        "line_id", "line",
-        F.regexp_extract_all(F.coalesce(F.col("line"), F.lit("")), F.lit(TOKEN_PATTERN), 1).alias("t"),
-    )
+    tokens = F.regexp_extract_all(F.coalesce(F.col("line"), F.lit("")), F.lit(TOKEN_PATTERN), 1)
+    # the optimizer copies an expression into the filters that use it, but not one behind an explode
+    tok = lines.select("line_id", "line", F.explode(F.array(tokens)).alias("t"))
     typed, bad, missing = [], F.lit(None).cast("string"), F.lit(None).cast("string")
     for i, (name, kind) in reversed(list(enumerate(NUMERIC_COLUMNS))):
         token = F.try_element_at(F.col("t"), F.lit(i + 1))
@@ -71,8 +70,7 @@ def parse_car_lines(lines: DataFrame) -> ParsedCars:
     """Typed car rows, the lines that do not parse, and the ``?`` cells."""
     found = _tokens(lines)
     parses = F.col("reason").isNull() | (F.col("reason") == "missing_cell")
-    missing = found.where("reason = 'missing_cell'").groupBy("column_name").agg(
-        F.count("*").alias("n"), F.array_sort(F.collect_list("line_id")).alias("line_ids"))
+    missing = found.where("reason = 'missing_cell'").select("line_id", "column_name")
     return ParsedCars(found.where(parses).select("line_id", *CAR_COLUMNS, "car_name"),
                       found.where(~parses).select("line_id", "line", "reason"), missing)
 

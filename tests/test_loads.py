@@ -54,7 +54,7 @@ def test_car_parser_quarantines_and_reports_question_marks(spark):
     assert sorted(r.line_id for r in p.quarantine.collect()) == [3, 4, 6]
     hp = {r.line_id: r.horsepower for r in p.cars.collect()}
     assert hp[2] is None and hp[5] == 165.0
-    assert [(r.column_name, r.n, r.line_ids) for r in p.missing_cells.collect()] == [("horsepower", 1, [2])]
+    assert [(r.line_id, r.column_name) for r in p.missing_cells.collect()] == [(2, "horsepower")]
     row = p.cars.where("line_id = 1").first()
     assert (row.cylinders, row.model_year, row.car_name) == (8, 70, '"chevelle malibu"')
 
