@@ -17,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,34 @@ def song_table(items: DataFrame, artist_ids: DataFrame) -> DataFrame:
     return kept.select(*SONGS.schema.fieldNames())
 
 
+def load_history(pages: DataFrame, artist_ids: DataFrame) -> DataFrame:
+    """What a daily load of the song table would have done on each fetch day, from an empty table on.
+
+    One row per UTC day with pages: load_date, pages, rejected, inserted,
+    changed, unchanged, stored.  A track's state changes only on the days it
+    was fetched, so each accepted row is compared with the track's one before,
+    and no load has to be run again.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    columns = [c for c in SONGS.schema.fieldNames() if c != "track_id"]
+    items = flatten_playlist(pages).withColumns({"load_date": day, "_neg_pos": -F.col("item_pos")})
+    daily = latest_per_key(items.select("load_date", "track_id", *columns, "fetched_at", "page_id", "_neg_pos"),
+                           key=["load_date", "track_id"], order=["fetched_at", "page_id", "_neg_pos"])
+    known = artist_ids.select("artist_id", F.lit(True).alias("known")).distinct()
+    judged = daily.join(known, "artist_id", "left").select(
+        "load_date", "track_id", F.struct(*columns).alias("row"),
+        (F.col("known").isNotNull() & F.col("popularity").isNotNull()).alias("accepted"))
+    before = F.lag("row").over(Window.partitionBy("track_id", "accepted").orderBy("load_date"))  # a row a day at most
+    kind = (F.when(~F.col("accepted"), "rejected").when(before.isNull(), "inserted")
+            .when(before.eqNullSafe(F.col("row")), "unchanged").otherwise("changed"))
+    kinds = ["rejected", "inserted", "changed", "unchanged"]
+    loads = judged.select("load_date", kind.alias("kind")).groupBy("load_date").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    days = pages.groupBy(day.alias("load_date")).agg(F.count("*").alias("pages")).join(loads, "load_date", "left").fillna(0, kinds)
+    return days.withColumn("stored", F.sum("inserted").over(Window.orderBy("load_date"))).select(
+        "load_date", "pages", *kinds, "stored")  # one row per day
+
+
 def orphan_tracks(tracks: DataFrame, artist_ids: DataFrame) -> DataFrame:
     """Distinct (track, first artist, id) whose artist id is not an artist."""
     return (
@@ -654,7 +682,8 @@ def refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
         paths = pool.map(lambda spec: store.stage(spec, merged[spec.name]), TABLE_ORDER)
         staged = {spec.name: path for spec, path in zip(TABLE_ORDER, paths)}
     written = {spec.name: store.read_staged(spec, staged[spec.name]) for spec in TABLE_ORDER}
-    report = constraint_violations(spark, written, SPECS, NON_BLOCKING)
+    # kept with the tables, as the violations that don't block the load are to be looked at later
+    report = materialize(constraint_violations(spark, written, SPECS, NON_BLOCKING), "music-violations")
     blocking = report.where("blocking").collect()
     if blocking:
         raise MusicLoadError(
@@ -749,6 +778,12 @@ def song_table_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SONGS)
 
 
+def song_load_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song table's loads of all fetch days, judged by today's artists."""
+    _, build = _artist_build(spark, data_dir)
+    return load_history(landed.playlist_pages(spark, data_dir), build.artists)
+
+
 def orphan_tracks_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     items, ab = _artist_build(spark, data_dir)
     return orphan_tracks(distinct_tracks(items), ab.artists)

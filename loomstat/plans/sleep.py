@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.correlation import pearson
@@ -24,8 +24,8 @@ from loomstat.operators.classify import binary_counts, exact_split, fit_binary,
 from loomstat.operators.kernel_search import svm_fold_hits
 from loomstat.operators.ordinal import with_position
 from loomstat.operators.tree_search import tree_fold_hits
-from loomstat.session import materialize
-from loomstat.sources import landed
+from loomstat.session import materialize, new_run_dir
+from loomstat.sources import landed, sinks
 
 CATEGORICAL = ["gender", "occupation", "bmi_category"]
 NUMERIC = ["age", "sleep_duration", "quality_of_sleep", "physical_activity_level", "stress_level",
@@ -153,6 +153,21 @@ def one_hot(cleaned: DataFrame, lv: dict[str, list[str]] | None = None) -> DataF
     return cleaned.select("person_id", *NUMERIC, *dummies, "target")
 
 
+def indicator_encode(cleaned: DataFrame) -> DataFrame:
+    """Categories as 0/1 arrays with a place for every level: person_id and one array per column.
+
+    Levels are those of the rows that the classifiers use, in code-point order.
+    NULL and any other value give zeros.
+    """
+    known = level_lists(cleaned.where(F.col("target").isin(0, 1)))
+
+    def places(column: str) -> Column:
+        levels_of = F.array(*map(F.lit, known[column])).cast("array<string>")
+        return F.transform(levels_of, lambda level: F.col(column).eqNullSafe(level).cast("int")).alias(column)
+
+    return cleaned.select("person_id", *map(places, CATEGORICAL))
+
+
 def feature_columns(encoded: DataFrame) -> list[str]:
     return [c for c in encoded.columns if c not in ("person_id", "target", "split")]
 
@@ -231,6 +246,51 @@ def forest_impute(encoded: DataFrame, seed: int = SEED, trees: int = 50, depth:
                        F.col("label").isNull().alias("imputed"))
 
 
+def chained_impute(cleaned: DataFrame, columns: tuple[str, ...] = ("systolic", "diastolic", "target"), seed: int = SEED,
+                   trees: int = 50, depth: int = 8) -> DataFrame:
+    """Fill incomplete columns in turn; each filled one helps to predict the next: person_id, the columns, imputed.
+
+    A forest learns each column from the rows that have it.  A number is filled
+    with the median of the values that the forest finds likely, the target with
+    the likeliest.  ``imputed`` names a row's filled columns.  A column without
+    any value stays NULL, and plays no part in the others.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    encoded = one_hot(cleaned)
+    features = [c for c in feature_columns(encoded) if c not in columns]
+    plain = [f"x{i}" for i in range(len(features))]  # level names may hold any sign
+    rows = encoded.select("person_id", *[F.col(f"`{c}`").cast("double").alias(x) for c, x in zip(features, plain)], *columns,
+                          F.array().cast("array<string>").alias("imputed"))
+    for column in columns:
+        known = rows.where(F.col(column).isNotNull())
+        values = sorted(r[0] for r in known.select(column).distinct().collect())
+        if not values:
+            continue
+        indexer = StringIndexerModel.from_labels([str(v) for v in values], inputCol=column, outputCol="__class", handleInvalid="keep")
+        assembler = VectorAssembler(inputCols=plain, outputCol="__features")
+        forest = RandomForestClassifier(featuresCol="__features", labelCol="__class", numTrees=trees, maxDepth=depth, seed=seed)
+        ready = assembler.transform(rows)
+        chance = F.slice(vector_to_array("probability"), 1, len(values))
+        if column == "target":
+            place = F.array_position(chance, F.array_max(chance))
+        else:
+            half = F.aggregate(chance, F.lit(0.0), lambda total, x: total + x) / 2
+            place = F.aggregate(chance, F.struct(F.lit(0.0).alias("sum"), F.lit(1).alias("at")), lambda seen, x: F.struct(
+                (seen["sum"] + x).alias("sum"), (seen["at"] + (seen["sum"] + x < half).cast("int")).alias("at")))["at"]
+        guess = F.array(*map(F.lit, values))[(F.least(place, F.lit(len(values))) - 1).cast("int")]
+        scored = forest.fit(indexer.transform(ready.where(F.col(column).isNotNull()))).transform(ready)
+        missing = F.col(column).isNull()
+        rows = materialize(scored.select(
+            "person_id", *plain, *[F.coalesce(c, guess).alias(c) if c == column else c for c in columns],
+            F.when(missing, F.array_append("imputed", F.lit(column))).otherwise(F.col("imputed")).alias("imputed")), "sleep-filled")
+        rows = rows.withColumn(f"x{len(plain)}", F.col(column).cast("double"))
+        plain.append(f"x{len(plain)}")
+    return rows.select("person_id", *columns, "imputed")
+
+
 # ---------------------------------------------------------------------------
 # Classification
 # ---------------------------------------------------------------------------
@@ -394,6 +454,22 @@ def sleep_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir)
 
 
+def sleep_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the survey as a headed CSV and read it back, with the usual tokens as missing values."""
+    path = new_run_dir(spark, "sleep-csv")
+    records = landed.sleep_records(spark, data_dir)
+    sinks.write_csv(records, path)
+    return sinks.read_csv_with_tokens(spark, path, records.schema)
+
+
+def sleep_indicator_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicator_encode(_cleaned(spark, data_dir))
+
+
+def sleep_chained_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chained_impute(_cleaned(spark, data_dir))
+
+
 def sleep_pressure_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the records whose blood pressure cannot be read: person_id, blood_pressure."""
     return materialize(bad_pressure(landed.sleep_records(spark, data_dir)), "sleep-pressure-report")

@@ -7,9 +7,9 @@ set explicitly on both the write and the read side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # NULL is written as an empty unquoted field and the empty string as "".  On
 # read, Spark would turn both into the same text, so a quoted empty field is
@@ -42,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .options(**CSV_OPTIONS)
         .option("emptyValue", EMPTY_MARKER)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
         .csv(path)
     )
     return df.select(*[
@@ -50,6 +51,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         for f in schema.fields])
 
 
+#: Texts that stand for a missing value in files of spreadsheets and data frames; the first is the empty field.
+NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
+
+
+def read_csv_with_tokens(spark: SparkSession, path: str, schema: StructType, null_tokens: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV, taking every cell whose whole text is one of ``null_tokens`` as missing.
+
+    Case and spaces count.  Other cells keep their text, or are cast to the
+    column's type, where an empty field is always missing; one that doesn't fit
+    the type fails the read, and so does a header with other names than ``schema``.
+    """
+    tokens = NULL_TOKENS if null_tokens is None else null_tokens
+    texts = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    cells = read_csv(spark, path, texts)
+
+    def value(field: StructField) -> Column:
+        cell = F.coalesce(F.col(f"`{field.name}`"), F.lit(""))
+        missing = tokens if isinstance(field.dataType, StringType) else ["", *tokens]
+        return F.when(~cell.isin(missing), cell).cast(field.dataType).alias(field.name)
+
+    return cells.select(*map(value, schema.fields))
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """One JSON object per row, NULL fields written as ``null``."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -97,3 +97,35 @@ def test_encoded_correlation_matches_pandas(spark):
         else:
             assert abs(r - w) < 1e-9
             assert got[(y, x)] == r
+
+
+def test_indicators_hold_the_classifiers_levels(spark):
+    rows = [(1, "F", "b", "x", 0), (2, "M", "a", None, 1), (3, "M", "c", "y", 2), (4, "f", None, "x", None)]  # made up
+    table = spark.createDataFrame(rows, "person_id long, gender string, occupation string, bmi_category string, target int")
+    got = {r.person_id: tuple(r)[1:] for r in sleep.indicator_encode(table).collect()}
+    assert got == {1: ([1, 0], [0, 1], [1]), 2: ([0, 1], [1, 0], [0]), 3: ([0, 1], [0, 0], [0]), 4: ([0, 0], [0, 0], [1])}
+    assert sleep.indicator_encode(table.where("target is null")).first()[1:] == ([], [], [])
+
+
+def test_chained_impute_on_held_out_values(spark):
+    cleaned = sleep._cleaned(spark, data_dir("sf0.01"))
+    out = F.xxhash64("person_id") % 5
+    hidden = cleaned.withColumns({c: F.when(out != i, F.col(c)) for i, c in enumerate(["systolic", "diastolic", "target"])})
+    got = sleep.chained_impute(hidden).toPandas().set_index("person_id")
+    truth, given = (t.toPandas().set_index("person_id").loc[got.index] for t in (cleaned, hidden))
+    for column in ("systolic", "diastolic", "target"):
+        missing, tested = given[column].isna(), given[column].isna() & truth[column].notna()
+        assert got[column].notna().all() and set(got[column]) <= set(given[column].dropna())
+        assert (got[column][~missing] == given[column][~missing]).all()
+        assert (got["imputed"].map(lambda names: column in names) == missing).all()
+        error = (got[column] - truth[column])[tested].abs()
+        if column == "target":
+            assert (error == 0).mean() >= 0.85
+        else:
+            assert error.mean() < (truth[column][tested] - given[column].median()).abs().mean()
+
+
+def test_chained_impute_leaves_a_column_without_values(spark):
+    empty = sleep._cleaned(spark, data_dir("sf0.001")).withColumn("diastolic", F.lit(None).cast("int"))
+    rows = sleep.chained_impute(empty, trees=5).collect()
+    assert all(r.diastolic is None and r.systolic is not None and "diastolic" not in r.imputed for r in rows)
