@@ -10,9 +10,7 @@ are rows of Parquet files, whose numbers rise with the document id.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.llm.bpe import FragmentEncoder, read_tokenizer
 from loomstat.llm.ordering import running_total
-from loomstat.llm.space_units import unit_values
 from loomstat.llm.text_arrays import flat_bytes, slices
 from loomstat.llm.worker_cache import kept
 
@@ -92,52 +90,31 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
-class UnitEncoder:
-    """Ids from a tokenizer file of the tokenizers library; each distinct unit of text is encoded once."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.units: dict[str, bytes] = {}
-
-    def encode_units(self, units: Sequence[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def encode(self, texts: Sequence[str], end_id: int) -> list[bytes]:
-        end = array("I", [end_id]).tobytes()
-        return [b"".join(v) + end for v in unit_values(self.units, texts, self.encode_units)]
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the ids of every text, each followed by ``end_id``, below ``path`` in rising order of document id.
 
-    The tokenizer must be a byte-level one, whose tokens never reach across a
-    single space from the left; the file defaults to
+    The tokenizer must be a plain byte-level one; the file defaults to
     ``$TOKENIZER_DIR/byte_bpe_50k.json``.  Null and empty texts have the end id
     alone.  Rows without an id come first, rows that repeat an id in order of
     their text.  ``path`` must not exist yet.
     """
-    source = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(source, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    source, content = read_tokenizer(tokenizer_file)
+    definition = docs.sparkSession.sparkContext.broadcast(content)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(f"encoder-{source}", lambda: UnitEncoder(definition.value))
+        encoder = kept(f"fragments-{source}", lambda: FragmentEncoder(definition.value))
         for batch in batches:
             offsets = flat_bytes(batch.column(1))[1]
             for a, b in slices(offsets, 1 << 21):
                 part = batch.slice(a, b - a)
-                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()], end_id)
-                sizes = np.array([len(e) // 4 for e in encoded])
+                ids, ends = encoder.encode(part.column(1))
+                ids, sizes = np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
                 blocks = -(-sizes // BLOCK)
                 first_block = np.cumsum(blocks) - blocks
                 lengths = np.full(blocks.sum(), BLOCK)
                 lengths[first_block + blocks - 1] = sizes - (blocks - 1) * BLOCK
-                words, in_block = pack(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(lengths))
+                words, in_block = pack(ids, np.cumsum(lengths))
                 edges = np.concatenate([[0], np.cumsum(in_block)])
                 own = edges[first_block]
                 blob = words.astype("<u8").tobytes()
