@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -698,13 +699,17 @@ def interval_comparison(full: DataFrame, k: int = 10, replicates: int = 1000, se
     known = framed.agg(*[F.avg(y) for y in elsewhere], *[F.stddev_pop(y) for y in elsewhere]).first()
     means, deviations = np.array(known[:k], dtype=float), np.array(known[k:], dtype=float)
     models, simulated = np.full((k, p + 1), np.nan), np.full((k, replicates, p + 2), np.nan)
-    for f in range(k):
+
+    def fit_others(f: int) -> None:
         others = framed.where(F.col("fold") != f).withColumnRenamed("line_id", "key")
         if fit := solve(moments(others, sc, p), sc, p).first():
             models[f] = fit["coef"]
             drawn = materialize(bootstrap_moments(others, sc, p, replicates, seed + f), "interval-replicates")
             for row in _drawn_residuals(drawn, solve(drawn, sc, p, by=["replicate"]), sc, p).collect():
                 simulated[f, row["replicate"]] = [*row["coef"], row["resid"]]
+
+    with ThreadPoolExecutor(max_workers=k) as pool:  # the folds' jobs don't depend on each other
+        list(pool.map(fit_others, range(k)))
     shares = [cunnane_fraction(0.025, replicates), cunnane_fraction(0.975, replicates)]
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
