@@ -4,8 +4,9 @@ Each of the hash functions gives two signature values, the least and the
 greatest hash of a document's shingles, so half as many hashes are evaluated
 for a signature of the same length.  A few values form a band, the fewer the
 less alike documents may be; those that agree on a band are neighbours in it,
-and likely pairs are confirmed on their full shingle sets.  Of a crowded band, the nearest rows are paired first; what
-they leave unjoined is then compared whole, in blocks.
+and likely pairs are confirmed on their full shingle sets.  Of a crowded band,
+only the nearest rows are paired at first; what they leave unjoined is then
+compared whole, in blocks.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.graph import connected_components
 from loomstat.llm.text_arrays import flat_bytes, mix, shingle_sets, slices
+from loomstat.llm.worker_cache import release_memory
+from loomstat.operators.ordinal import with_position
 from loomstat.session import materialize
 
 WIDTH = 5
 HASHES = 90
 #: Rows of a band that follow a row in sorted order and are compared with it.
 NEIGHBOURS = 12
+#: The same for a band with more rows than that, most of which are often copies of one text.
+CROWDED_NEIGHBOURS = 2
 #: Rows, and shingles in all their sets, of an average block of a crowded band.
 BLOCK_ROWS = 1_000
 BLOCK_SHINGLES = 2_000_000
@@ -102,20 +107,27 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 [batch.column(0).slice(a, b - a).cast(pa.int64()), pa.array(sizes), *map(pa.array, digests),
                  *(pa.array(column, pa.list_(pa.int64())) for column in lists.values())],
                 names=["id", "n_shingles", "digest_a", "digest_b", *lists])
+    release_memory()
 
 
 def _neighbour_pairs(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among rows sorted by band and order; only the last few rows are carried over."""
-    tail, most_unlike = None, most_unlike_bits(least_percent)
+    """Likely pairs among rows sorted by band and order; only the last few rows are carried over.
+
+    The first and the last band, which may go on in another task, follow with no partner.
+    """
+    tail, most_unlike, edges = None, most_unlike_bits(least_percent), []
     for batch in batches:
         rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         fresh = 0 if tail is None else tail.shape[1]
         rows = rows if tail is None else np.concatenate([tail, rows], axis=1)
         band, ids, sizes, *bits = rows
+        edges = [*edges[:1], *band[[0, -1]].tolist()] if len(band) else edges
+        ends = np.append(np.flatnonzero(band[1:] != band[:-1]) + 1, len(band))
+        crowded = np.repeat(np.diff(ends, prepend=0) > NEIGHBOURS + 1, np.diff(ends, prepend=0))
         found = []
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             x = np.arange(max(0, fresh - step), len(ids) - step)
-            x = x[band[x] == band[x + step]]
+            x = x[(band[x] == band[x + step]) & ((step <= CROWDED_NEIGHBOURS) | ~crowded[x])]
             y = x + step
             small, large = np.minimum(sizes[x], sizes[y]), np.maximum(sizes[x], sizes[y])
             unlike = sum(np.bitwise_count((part[x] ^ part[y]).view(np.uint64)) for part in bits)
@@ -126,6 +138,8 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], least_percent: int) -> I
             pairs = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], names=["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(edges, pa.int64()), pa.nulls(len(edges), pa.int64())], names=["a", "b"])
+    release_memory()
 
 
 def _likely_members(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -155,6 +169,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(a, b - a).cast(pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["id", "shingles"])
+    release_memory()
 
 
 def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -186,11 +201,13 @@ def _joining_links(rows: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame, least_percent: int) -> DataFrame | None:
+def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame, cut: DataFrame,
+                   least_percent: int) -> DataFrame | None:
     """Links between ``components`` in bands with more rows than are paired as neighbours; None without such bands.
 
     All rows of such a band are compared, block by block, so no link is lost
-    however many documents share a band.
+    however many documents share a band.  So are those of the bands in ``cut``,
+    which may have been spread over two tasks.
     """
     placed = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", "bits", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band"))
@@ -198,7 +215,8 @@ def _crowded_links(texts: DataFrame, classes: DataFrame, components: DataFrame,
     crowded = materialize(
         placed.groupBy("band").agg(F.count("*").alias("rows"), F.min("component").alias("low"),
                                    F.max("component").alias("high"), F.ceil(least).cast("int").alias("blocks"))
-        .where((F.col("rows") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("band", "blocks"), "crowded-bands")
+        .where("low != high").join(cut, "band", "left")
+        .where((F.col("rows") > NEIGHBOURS + 1) | F.col("edge")).select("band", "blocks"), "crowded-bands")
     if crowded.isEmpty():
         return None
     rows = materialize(placed.join(crowded, "band"), "crowded-rows")
@@ -237,7 +255,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = (banded.repartitionByRange("bands", "orders").sortWithinPartitions("bands", "orders", "id")
              .select("bands", "id", "n_shingles", "bits_0", "bits_1", "bits_2")
              .mapInArrow(lambda batches: _neighbour_pairs(batches, least_percent), "a long, b long").distinct())
-    pairs = materialize(pairs, "pairs")
+    found = materialize(pairs, "pairs")
+    pairs, cut = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("band"), F.lit(True).alias("edge"))
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = _sets_of(texts, members)
     shared = F.size(F.array_intersect("x", "y"))
@@ -245,7 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
              .where(100 * shared >= least_percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
     components = connected_components(links)
-    more = _crowded_links(texts, classes, components, least_percent)
+    more = _crowded_links(texts, classes, components, cut, least_percent)
     if more is not None:
         components = connected_components(components.toDF("a", "b").unionByName(more))
     named = (classes.select(*digest, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -260,9 +279,17 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          least_percent: int = LEAST_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged.
 
-    Rows that repeat an id count as copies: the first by text stays.  Rows
-    without an id stay.
+    Different texts under one id count as different documents, equal ones as
+    copies.  Rows without an id stay.
     """
+    text_hash = F.xxhash64(text_col)
+    shared_ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.min(text_hash).alias("low"), F.max(text_hash).alias("high")).where("low != high")
+    if not shared_ids.isEmpty():  # number the rows in order of their ids, and judge them by these numbers
+        number = "__number_in_order_of_ids"
+        numbered = with_position(docs.where(F.col(id_col).isNotNull()), [id_col, text_col], name=number)
+        return (drop_near_duplicates(numbered, number, text_col, least_percent).select(docs.columns)
+                .unionByName(docs.where(F.col(id_col).isNull())))
     rest = near_duplicates(docs, id_col, text_col, least_percent).where("not kept").select(id_col).distinct()
     kept = docs.join(rest, id_col, "left_anti")
     turn = "__turn_among_equal_ids"
