@@ -25,7 +25,7 @@ from loomstat.llm.worker_cache import kept
 MARK = "▁"  # stands for a space inside pieces
 #: What a character without a piece scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 
 
 class PieceAutomaton:
@@ -68,17 +68,23 @@ class PieceAutomaton:
                     levels[depth].append(len(children) - 1)
                 state = children[state][byte]
             piece[state] = i
-        self.next = np.zeros((len(children), 256), dtype=np.int32)
+        # a state without children goes where its suffix goes, so it shares that one's row
+        self.row = np.zeros(len(children), dtype=np.int32)
+        self.next = np.zeros((sum(map(bool, children)) + 1, 256), dtype=np.int32)
         self.piece = np.array(piece)
         self.link = np.zeros(len(children), dtype=np.int32)  # next shorter suffix that is a piece; 0: none
         fail = np.zeros(len(children), dtype=np.int32)
+        rows = 0
         for level in levels:
             for state in level:
-                row = self.next[fail[state]].copy() if state else self.next[0]
-                for byte, child in children[state].items():
-                    fail[child] = row[byte] if state else 0
-                    row[byte] = child
-                self.next[state] = row
+                self.row[state] = self.row[fail[state]]
+                if children[state]:
+                    row = self.next[self.row[state]].copy()
+                    for byte, child in children[state].items():
+                        fail[child] = row[byte] if state else 0
+                        row[byte] = child
+                    self.row[state], self.next[rows] = rows, row
+                    rows += 1
                 self.link[state] = fail[state] if self.piece[fail[state]] >= 0 else self.link[fail[state]]
         self.head = np.where(self.piece >= 0, np.arange(len(piece)), self.link).astype(np.int32)
 
@@ -119,7 +125,7 @@ class PieceAutomaton:
         for at in range(longest):
             n = active[at]
             byte = data[starts[:n] + at]
-            state = self.next[state[:n], byte]
+            state = self.next[self.row[state[:n]], byte]
             character = np.where((byte & 0xC0) == 0x80, character[:n] + 1, 1)
             full = character == np.where(byte < 0x80, 1, 0)
             later = np.flatnonzero(byte >= 0x80)
@@ -213,8 +219,12 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, pieces_col: str = "pieces",
                   into: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that its pieces spell; null pieces spell an empty text."""
+    """``encoded`` with the text that its pieces spell; null pieces spell an empty text.
+
+    A column that is called like ``into`` is replaced.
+    """
     path, model = _shared_model(encoded, model_file)
+    encoded = encoded.drop(into)
     at = encoded.columns.index(pieces_col)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 #: Units kept by a worker.  Frequent units come early; later ones are computed for each batch that has them.
-MOST_UNITS = 400_000
+MOST_UNITS = 150_000
 #: A space between two other characters that aren't white space.
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
