@@ -52,7 +52,8 @@ class MultiIndex:
         noise -= (noise * sample).sum(1, keepdims=True) * sample
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
         moved = LEAST_COSINE * sample + np.sqrt(1 - LEAST_COSINE**2) * noise
-        excess = self._excess(sample)[np.arange(len(sample)), self.cells(moved)]
+        own, rows = self.cells(moved), np.arange(len(sample))
+        excess = sum(d[rows, part] - d.min(1) for d, part in zip(self._distances(sample), (own // self.size, own % self.size)))
         self.reach = float(np.quantile(excess, TARGET_RECALL)) * 1.05 + 1e-9
 
     def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -63,11 +64,6 @@ class MultiIndex:
         first, second = (d.argmin(1) for d in self._distances(vectors))
         return first * self.size + second
 
-    def _excess(self, vectors: np.ndarray) -> np.ndarray:
-        """Squared distance of every cell less that of the nearest one."""
-        first, second = (d - d.min(1, keepdims=True) for d in self._distances(vectors))
-        return (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1)
-
     def visited(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The cells each query visits, nearest first: the sorted halves are combined up to the reach."""
         out = []

@@ -54,12 +54,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                 most_copies: int = MOST_COPIES, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """``docs`` with ``mix``: a struct of source_size, target and copies, how often the mix takes the document.
+                source_col: str = "source", into: str = "mix") -> DataFrame:
+    """``docs`` with the column ``into``: a struct of source_size, target and copies, how often the mix takes the document.
 
     Sizes are words.  The shuffle hashes seed, id and text, so reruns agree;
     equal rows stand together.  Null texts are empty and cost nothing.  A
-    column of ``docs`` that is called ``mix`` is replaced.
+    column of ``docs`` that is called like ``into`` is replaced.
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     sized = materialize(docs.select(F.col(source_col).alias("source"), order.alias("place"),
@@ -82,15 +82,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     limits = materialize(
         targets.join(last.groupBy("source").agg(F.collect_list("last").alias("lasts"))
                      .withColumnRenamed("source", "queue"), F.col("source").eqNullSafe(F.col("queue")), "left")
-        .select(F.col("source").alias("__queue"), "source_size", "target", "lasts"), "mix-limits")
-    count = F.size(F.filter(F.coalesce("lasts", F.array().cast("array<long>")), lambda last: order <= last))
-    return (docs.drop("mix").join(limits, F.col(source_col).eqNullSafe(F.col("__queue")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
-                    F.struct("source_size", "target", count.alias("copies")).alias("mix")))
+        .select(F.struct("source", "source_size", "target", "lasts").alias("__limits")), "mix-limits")
+    lasts = F.coalesce("__limits.lasts", F.array().cast("array<long>"))
+    count = F.size(F.filter(lasts, lambda last: order <= last))
+    return (docs.drop(into).join(limits, F.col(source_col).eqNullSafe(F.col("__limits.source")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c != into],
+                    F.struct("__limits.source_size", "__limits.target", count.alias("copies")).alias(into)))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it; options as for ``mix_sources``."""
-    planned = mix_sources(docs, **options)
-    repeated = planned.where("mix.copies > 0").withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
-    return repeated.drop("mix")
+    planned = mix_sources(docs, into="__mix", **options)
+    repeated = planned.where("__mix.copies > 0").withColumn("__mix", F.explode(F.sequence(F.lit(1), F.col("__mix.copies"))))
+    return repeated.drop("__mix")

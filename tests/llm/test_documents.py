@@ -74,6 +74,13 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c = "a b c d e f", "other words stand in this text", "a b c d e f"
+    docs = spark.createDataFrame([(1, b), (5, a), (5, b), (7, c), (3, c), (None, a)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, b), (3, a), (None, a)]
+
+
 def test_corpus_keeps_one_of_documents_four_fifths_alike(spark):
     base = words(3, 400)
     texts = [" ".join(base)]
@@ -122,6 +129,15 @@ def test_token_files_hold_the_library_ids(spark):
     assert token_files.decode_block(long["words"], long["block_starts"], 1).tolist() == ids[-1][512:1024]
 
 
+def test_columns_with_clashing_names(spark):
+    docs = table(spark, ["a b c", "d e", None] * 4)
+    for name in ("target", "lasts", "source_size", "mix", "copies", "size"):
+        mixed = mixing.mixed_documents(docs.withColumn(name, F.lit(1)))
+        assert mixed.columns == [*docs.columns, name] and mixed.count() == mixing.mixed_documents(docs).count()
+    coded = pieces.encode_pieces(docs).withColumn("decoded", F.lit(1))
+    assert pieces.decode_pieces(coded).columns.count("decoded") == 1
+
+
 def test_packing_keeps_ids_of_any_size():
     rng = np.random.default_rng(3)
     for n in (0, 1, 7, 5_000):
