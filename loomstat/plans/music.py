@@ -514,6 +514,29 @@ def country_genre_counts(joined: DataFrame) -> DataFrame:
     )
 
 
+def genre_wellbeing(tables: dict[str, DataFrame]) -> DataFrame:
+    """Songs, artists and popularity of each stored genre beside its listeners' wellbeing.
+
+    A song belongs to all genres of its artist and counts once in each.  Songs
+    are summed up per artist before genres are joined, so a song isn't repeated
+    for each of them.  Genres without songs are kept.
+    """
+    per_artist = tables["spotify_songs"].groupBy("artist_id").agg(
+        F.count("*").alias("songs"), F.sum("popularity").alias("popularity"), F.count("popularity").alias("rated"))
+    per_genre = tables["artist_genres_mapping"].join(per_artist, "artist_id").groupBy("genre_id").agg(
+        F.count("*").alias("artists"), F.sum("songs").alias("songs"),
+        (F.sum("popularity") / F.nullif(F.sum("rated"), F.lit(0))).alias("popularity_mean"))
+    genres = tables["genre_results"]
+    all_songs = tables["spotify_songs"].agg(F.nullif(F.count("*"), F.lit(0))).scalar()
+    all_respondents = genres.agg(F.nullif(F.sum("count"), F.lit(0))).scalar()
+    n_songs = F.coalesce("songs", F.lit(0))
+    return genres.join(per_genre, "genre_id", "left").select(
+        "genre_id", "fav_genre", F.coalesce("artists", F.lit(0)).alias("n_artists"), n_songs.alias("n_songs"),
+        "popularity_mean", (n_songs / all_songs).alias("song_share"),
+        F.col("count").cast("long").alias("respondents"), (F.col("count") / all_respondents).alias("respondent_share"),
+        "effects_mean", "anxiety_mean", "depression_mean", "insomnia_mean")
+
+
 def plays_quantiles(catalog: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate play-count quantiles per first listed country, exact n."""
     rows = catalog.where(F.col("scrobbles_lastfm").isNotNull()).select(
@@ -863,6 +886,10 @@ def country_genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_genre_counts(catalog_join(stored_tables(_refreshed(spark, data_dir))))
 
 
+def genre_wellbeing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_wellbeing(stored_tables(_refreshed(spark, data_dir)))
+
+
 def genre_results_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "genres")
     store.create_if_absent(GENRE_RESULTS)

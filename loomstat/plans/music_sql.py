@@ -213,6 +213,17 @@ SELECT country, fav_genre,
        count(DISTINCT artist_name) AS n_artists
 FROM catalog GROUP BY country, fav_genre"""
 
+GENRE_WELLBEING_SQL = _ALL + """
+SELECT g.genre_id, g.fav_genre, count(DISTINCT s.artist_id) AS n_artists, count(DISTINCT s.track_id) AS n_songs,
+       avg(s.popularity) AS popularity_mean,
+       count(DISTINCT s.track_id) / nullif((SELECT count(*) FROM songs), 0) AS song_share,
+       CAST(any_value(g.count) AS BIGINT) AS respondents,
+       any_value(g.count) / nullif((SELECT sum(count) FROM genres), 0) AS respondent_share,
+       any_value(g.effects_mean) AS effects_mean, any_value(g.anxiety_mean) AS anxiety_mean,
+       any_value(g.depression_mean) AS depression_mean, any_value(g.insomnia_mean) AS insomnia_mean
+FROM genres g LEFT JOIN genre_pairs p USING (genre_id) LEFT JOIN songs s ON s.artist_id = p.artist_id
+GROUP BY g.genre_id, g.fav_genre"""
+
 REFRESH_COUNTS_SQL = _ALL + """
 SELECT 'artists' AS table_name, count(*) AS row_count FROM stored_artists
 UNION ALL SELECT 'genre_results', count(*) FROM genres

@@ -31,6 +31,7 @@ CASES = [
     (music.catalog_join_export_job, music_sql.CATALOG_JOIN_SQL),
     (music.catalog_preview_job, music_sql.CATALOG_PREVIEW_SQL),
     (music.country_genre_counts_job, music_sql.COUNTRY_GENRE_COUNTS_SQL),
+    (music.genre_wellbeing_report_job, music_sql.GENRE_WELLBEING_SQL),
     (streams.playlist_stream_ingest_job, music_sql.TRACK_STATE_SQL),
     (streams.survey_stream_genre_summary_job, music_sql.GENRE_SUMMARY_SQL),
     (fuel.car_records_parse_job, fuel_sql.CAR_RECORDS_SQL),
