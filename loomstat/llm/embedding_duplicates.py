@@ -9,8 +9,12 @@ finds there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +80,36 @@ class MultiIndex:
         return out
 
 
-def _compare(queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
-    """Links of the queries with the vectors of one block: how many each has, and a member of its group."""
+    def asks(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each vector, as a query, visits each of ``cells``."""
+        first, second = (d - d.min(1, keepdims=True) for d in self._distances(vectors))
+        return second[:, cells % self.size] <= self.reach - first[:, cells // self.size]
+
+
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The third column's vectors at length 1; null if they are zero or hold a null or non-finite number."""
+    for batch in batches:
+        lists, n = batch.column(2), len(batch)
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        values = lists.flatten().to_numpy(zero_copy_only=False).astype(float)
+        owner = np.repeat(np.arange(n), lengths)
+        peak = np.zeros(n)
+        np.maximum.at(peak, owner, np.abs(values))
+        usable = np.isfinite(peak) & (peak > 0)
+        # dividing by a power of two is exact and keeps the squares of very large and small numbers in range
+        power = np.ldexp(1.0, np.frexp(np.where(usable, peak, 1.0))[1] - 1)
+        scaled = np.where(usable[owner], values / power[owner], 1.0)
+        norm = np.sqrt(np.bincount(owner, scaled**2, minlength=n))
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        unit = pa.ListArray.from_arrays(pa.array(offsets), pa.array(scaled / norm[owner]), mask=pa.array(~usable))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), unit], names=["id", "label", "vector"])
+
+
+def _compare(queries: pd.DataFrame, filed: pd.DataFrame, index: MultiIndex | None) -> pd.DataFrame:
+    """Links of the queries with the vectors of one block: how many each has, and a member of its group.
+
+    A filed vector counts a link itself only if it doesn't find the query when it asks.
+    """
     if not len(queries) or not len(filed):
         return pd.DataFrame({"id": [], "links": [], "other": []})
     left, right = np.stack(queries["vector"].to_numpy()), np.stack(filed["vector"].to_numpy())
@@ -86,6 +118,8 @@ def _compare(queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
     links = (near * filed["copies"].to_numpy()).sum(1)
     asks, finds = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
     near = near[np.ix_(asks, finds)]
+    missed = near & ~index.asks(right[finds], index.cells(left[asks])).T if index and near.size else near & False
+    returned = (missed * queries["copies"].to_numpy()[asks, None]).sum(0)
     group, found = ids[asks], others[finds]
     while len(asks):  # both sides take the least id of their links until none changes
         low = np.minimum(group, np.where(near, found, np.iinfo(np.int64).max).min(1))
@@ -94,7 +128,7 @@ def _compare(queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
             break
         group, found = low, reached
     return pd.DataFrame({"id": np.concatenate([ids[asks], others[finds]]),
-                         "links": np.concatenate([links[asks], np.zeros(len(finds), np.int64)]),
+                         "links": np.concatenate([links[asks], returned]),
                          "other": np.concatenate([group, found])})
 
 
@@ -102,67 +136,67 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
                          label_col: str = "label") -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
-    Vectors of one label are linked at a cosine of ``LEAST_COSINE`` or more, in
-    double precision.  Vectors that are null or zero, hold a null or non-finite
-    number, have another length than most or no label are linked with nothing.
-    Equal vectors are compared once and counted as often as they occur.
+    Vectors of one label and length are linked at a cosine of ``LEAST_COSINE``
+    or more, in double precision.  Vectors that are null or zero, hold a null or
+    non-finite number or have no label are linked with nothing.  Equal vectors
+    are compared once and counted as often as they occur.
     ``component_id`` is the least id reachable by links; ``kept`` marks it.
     """
-    doubles = F.col(vector_col).cast("array<double>")
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), doubles.alias("raw"))
-    square = F.aggregate("raw", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull()).withColumn("norm", F.sqrt(square)).where(
-        "norm > 0 and norm < double('infinity')")
-    width = usable.groupBy(F.size("raw").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if width is None:
-        return alone.withColumn("kept", F.lit(True))
-    classes = materialize(
-        usable.where(F.size("raw") == width["n"])
-        .select("id", "label", F.transform("raw", lambda x: x / F.col("norm")).alias("vector"))
-        .groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    labels, total = classes.agg(F.count_distinct("label"), F.count("*")).first()
-    sample = np.array([r["vector"] for r in classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()])
-    size = int(np.clip(round((total / labels / CELL_ROWS) ** 0.5), 1, MOST_CENTROIDS))
-    index = MultiIndex(sample, size)
-
-    def filed_in(batches):
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
+                          F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = rows.schema["label"].dataType.simpleString()
+    rows = rows.mapInArrow(_unit_vectors, f"id long, label {kind}, vector array<double>")
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
+    classes = materialize(rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                          .withColumn("width", F.size("vector")), "vectors")
+    indexes = {}  # by length; where few vectors have a length, one cell holds them all
+    for width, labels, total in classes.groupBy("width").agg(F.count_distinct("label"), F.count("*")).collect():
+        size = int(np.clip(round((total / labels / CELL_ROWS) ** 0.5), 1, MOST_CENTROIDS))
+        if size > 1:
+            drawn = classes.where(F.col("width") == width).orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()
+            indexes[width] = MultiIndex(np.array([r["vector"] for r in drawn]), size)
+
+    def filed_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["cell"] = index.cells(np.stack(batch["vector"].to_numpy())) if len(batch) else []
-            yield batch
+            for width, part in batch.groupby("width"):
+                index = indexes.get(width)
+                yield part.assign(cell=index.cells(np.stack(part["vector"].to_numpy())) if index else 0)
 
-    def visits(batches):
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part = batch.iloc[at:at + 1_000]
-                cells = index.visited(np.stack(part["vector"].to_numpy()))
-                yield part.assign(cell=cells).explode("cell")
-
-    row = "id long, label {}, vector array<double>, copies long".format(classes.schema["label"].dataType.simpleString())
-    order = ["id", "label", "vector", "copies"]
+            for width, rest in batch.groupby("width"):
+                index = indexes.get(width)
+                for at in range(0, len(rest), 1_000):
+                    part = rest.iloc[at:at + 1_000]
+                    yield part.assign(cell=index.visited(np.stack(part["vector"].to_numpy()))).explode("cell") if index \
+                        else part.assign(cell=0)
+
+    def compared(key: tuple, queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
+        return _compare(queries, filed, indexes.get(key[1]))
+
+    row = f"id long, label {kind}, width int, vector array<double>, copies long"
+    order = ["id", "label", "width", "vector", "copies"]
+    place = ["label", "width", "cell"]
     filed = materialize(classes.select(order).mapInPandas(filed_in, f"{row}, cell int"), "cells")
     # a crowded cell is cut into blocks; each query meets each of them once
-    blocks = filed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = filed.groupBy(place).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = materialize(blocks, "cell-blocks")
     turn = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block")
-    filed = filed.join(blocks, ["label", "cell"]).withColumn("block", turn).select("*", every)
-    asked = (classes.select(order).mapInPandas(visits, f"{row}, cell int").join(blocks, ["label", "cell"])
+    filed = filed.join(blocks, place).withColumn("block", turn).select("*", every)
+    asked = (classes.select(order).mapInPandas(visits, f"{row}, cell int").join(blocks, place)
              .withColumn("other_block", turn).select("*", every.alias("block")))
-    key = ["label", "cell", "block", "other_block"]
-    found = materialize(
-        asked.select(*key, "id", "vector").groupBy(*key).cogroup(
-            filed.select(*key, "id", "vector", "copies").groupBy(*key)).applyInPandas(
-                _compare, "id long, links long, other long"), "vector-links")
+    key = [*place, "block", "other_block"]
+    pair = [*key, "id", "vector", "copies"]
+    found = materialize(asked.select(pair).groupBy(*key).cogroup(filed.select(pair).groupBy(*key)).applyInPandas(
+        compared, "id long, links long, other long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     named = (classes.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                      F.coalesce("component", "id").alias("component")))
-    scaled = rows.withColumn("norm", F.sqrt(square)).withColumn(
-        "vector", F.when((F.size("raw") == width["n"]) & (F.col("norm") > 0) & F.col("id").isNotNull(),
-                         F.transform("raw", lambda x: x / F.col("norm"))))
-    return (scaled.join(named, ["label", "vector"], "left")
-            .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+    linked = rows.where(usable).join(named, ["label", "vector"]).select("id", "links", "component")
+    alone = rows.where(~usable).select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
+    return linked.unionByName(alone).select(
+        F.col("id").alias(id_col), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
