@@ -30,8 +30,8 @@ SAMPLE = 10_000
 FEATURES = 4_096
 #: Deviations from 0 that the log odds ratio of a feature between toxic and clean documents must have.
 LEAST_SIGNAL = 3.5
-#: Share of toxic or of clean documents that must have a feature; rarer ones tell copies of one document apart.
-LEAST_SHARE = 0.02
+#: Different texts that must have a feature, whatever their share, so that the words of rare languages count too.
+LEAST_TEXTS = 20
 #: Log odds ratio that a feature must have; weaker ones follow a document's length or topic.
 LEAST_RATIO = 2.0
 #: Expected severity from which a document is toxic.
@@ -132,7 +132,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     odds = [(F.col(kind) + 0.5) / (n - F.col(kind) + 0.5) for kind, n in (("toxic", sizes[1]), ("clean", sizes[0]))]
     ratio = F.log(odds[0] / odds[1])
     signal = ratio / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    common = F.greatest(F.col("toxic") / sizes[1], F.col("clean") / sizes[0]) >= LEAST_SHARE
+    common = F.greatest("toxic", "clean") >= LEAST_TEXTS
     best = counts.where(common & (F.abs(ratio) >= LEAST_RATIO)).withColumn("signal", signal).where(F.abs("signal") >= LEAST_SIGNAL).orderBy(
         F.desc(F.abs("signal")), "feature").limit(FEATURES).collect()
     features = {row["feature"]: i for i, row in enumerate(best)}

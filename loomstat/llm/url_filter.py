@@ -26,6 +26,8 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 UNWANTED = ("adult", "ads", "bets", "casino", "gambling", "pills", "porn", "sex", "spam", "viagra", "warez")
 #: Most frequent words that each worker holds; the weights of rarer ones are joined as a table.
 VOCABULARY = 50_000
+#: The splitter knows every word that makes up at least one in so many of all words, so at most as many words.
+KNOWN_WORDS = 500_000
 LONGEST_WORD = 24
 _PARTS = re.compile(r"[^\W\d_]+|\d+")
 
@@ -85,13 +87,15 @@ class Segmenter:
 
 
 def _word_counts(addresses: DataFrame, titles: DataFrame, unwanted: Sequence[str]) -> dict[str, int]:
-    """The unwanted and the most frequent words of hyphenated host names and of page titles; other names may be run together."""
+    """Counts of the unwanted and all but very rare words of hyphenated host names and page titles; other names may be run together."""
     names = addresses.select(F.explode(F.split("host", "[.]")).alias("name")).where(F.col("name").contains("-"))
     parts = names.select(F.explode(F.regexp_extract_all("name", F.lit(r"(\p{L}+)"), 1)).alias("word"))
     spoken = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    top = (parts.unionByName(spoken).where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-           .orderBy(F.desc(F.col("word").isin(*unwanted)), F.desc("count"), "word").limit(VOCABULARY + len(unwanted)))
-    return {row["word"]: row["count"] for row in top.collect()}
+    counts = materialize(
+        parts.unionByName(spoken).where(F.length("word") <= LONGEST_WORD).groupBy("word").count(), "url-words")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    known = counts.where((F.col("count") * KNOWN_WORDS >= total) | F.col("word").isin(*unwanted))
+    return {row["word"]: row["count"] for row in known.collect()}
 
 
 def _train(addresses: DataFrame, segmenter: Segmenter, unwanted: Sequence[str]) -> tuple[DataFrame, int, float]:
