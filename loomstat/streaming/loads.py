@@ -47,6 +47,9 @@ TRACK_STATE = TableSpec(
     key=["track_id"],
 )
 
+#: Bytes of landed files that a micro-batch reads, at most (a larger file is read whole).
+BATCH_BYTES = 2 ** 30
+
 GENRE_SUMS = TableSpec(
     "genre_sums",
     T.StructType(
@@ -67,6 +70,14 @@ def _merge_into(store: TableStore, spec: TableSpec):
     return merge
 
 
+def _arriving(spark: SparkSession, schema: T.StructType, source: str, max_bytes: int) -> DataFrame:
+    """Files that land in ``source``, as many at a time as ``max_bytes`` allow.
+
+    Each micro-batch has a fixed cost and writes a snapshot, so many small files share one.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(source)
+
+
 def _run(stream: DataFrame, merge, checkpoint: str, available_now: bool = True, timeout: float | None = None):
     writer = stream.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -87,10 +98,9 @@ def track_states(pages: DataFrame) -> DataFrame:
 
 
 def playlist_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                    max_files_per_trigger: int = 1, available_now: bool = True):
+                    max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True):
     """Start (or resume) the playlist stream over Parquet pages landing in ``source``."""
-    pages = (spark.readStream.schema(PLAYLIST_PAGES)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    pages = _arriving(spark, PLAYLIST_PAGES, source, max_bytes_per_trigger)
     return _run(track_states(pages), _merge_into(store, TRACK_STATE), checkpoint, available_now)
 
 
@@ -104,10 +114,9 @@ def genre_sums(survey: DataFrame) -> DataFrame:
 
 
 def survey_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                  max_files_per_trigger: int = 1, available_now: bool = True):
+                  max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True):
     """Start (or resume) the survey stream over Parquet forms landing in ``source``."""
-    forms = (spark.readStream.schema(SURVEY_RESPONSES)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    forms = _arriving(spark, SURVEY_RESPONSES, source, max_bytes_per_trigger)
     return _run(genre_sums(forms), _merge_into(store, GENRE_SUMS), checkpoint, available_now)
 
 

@@ -48,7 +48,16 @@ def test_survey_stream_matches_batch_summary(spark, tmp_path):
     for i, (lo, hi) in enumerate([(0, 300), (300, 301), (301, 10 ** 9)]):
         survey.where((F.col("line_no") >= lo) & (F.col("line_no") < hi)).coalesce(1).write.parquet(str(src / f"b{i}"))
     store = TableStore(spark, str(tmp_path / "tables"))
-    loads.survey_stream(spark, str(src / "*" / "*.parquet"), store, str(tmp_path / "ckpt"))
+    loads.survey_stream(spark, str(src / "*" / "*.parquet"), store, str(tmp_path / "ckpt"), max_bytes_per_trigger=1)
+    assert len(store.versions(loads.GENRE_SUMS.name)) == 3
     got = loads.current_genre_summary(store)
     want = music.genre_summary(music.clean_survey(survey))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_small_survey_files_share_a_batch(spark, tmp_path):
+    survey = landed.survey_responses(spark, data_dir("sf0.001"))
+    survey.repartition(5).write.parquet(str(tmp_path / "forms"))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    loads.survey_stream(spark, str(tmp_path / "forms"), store, str(tmp_path / "ckpt"))
+    assert len(store.versions(loads.GENRE_SUMS.name)) == 1
