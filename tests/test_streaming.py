@@ -61,3 +61,11 @@ def test_small_survey_files_share_a_batch(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
     loads.survey_stream(spark, str(tmp_path / "forms"), store, str(tmp_path / "ckpt"))
     assert len(store.versions(loads.GENRE_SUMS.name)) == 1
+
+
+def test_small_playlist_files_share_a_batch(spark, tmp_path):
+    pages = landed.playlist_pages(spark, data_dir("sf0.001"))
+    pages.repartition(2).write.parquet(str(tmp_path / "pages"))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    loads.playlist_stream(spark, str(tmp_path / "pages"), store, str(tmp_path / "ckpt"))
+    assert len(store.versions(loads.TRACK_STATE.name)) == 1
