@@ -10,7 +10,7 @@ from loomstat.operators.tables import (
     latest_per_key,
     upsert,
 )
-from loomstat.plans.music import ARTIST_GENRES
+from loomstat.plans.music import ARTIST_GENRES, catalog_join, country_genre_counts
 
 KV = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
 
@@ -84,3 +84,23 @@ def test_stored_pairs_grow_by_new_ones_alone(spark, tmp_path):
     assert sorted(map(tuple, store.insert_new(ARTIST_GENRES, more).collect())) == [(1, 2), (1, 3), (4, 2)]
     assert files <= set((tmp_path / "pairs").rglob("*.parquet"))
     assert store.insert_new(ARTIST_GENRES, more).count() == 3
+
+
+def test_songs_are_counted_before_genres_and_countries_are_joined(spark):
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    tables = {
+        "spotify_songs": table([("a", "x", 1), ("a", "x", 2), ("a", "y", 1), (None, "y", 1), (None, "y", 1), ("b", "z", 3), ("b", "z", None)],
+                               "album_name string, track_name string, artist_id long"),
+        "artists": table([(1, "N"), (2, "N"), (3, "M")], "artist_id long, artist_name string"),
+        "artist_genres_mapping": table([(1, 1), (1, 2), (2, 2), (2, 9)], "artist_id long, genre_id long"),
+        "genre_results": table([(1, "Rock"), (2, "Pop")], "genre_id long, fav_genre string"),
+        "artist_country_mapping": table([(1, 1), (2, 1), (3, 2), (3, 1)], "artist_id long, country_id long"),
+        "country": table([(1, "C"), (2, "D")], "country_id long, country string"),
+    }
+    want = catalog_join(tables).selectExpr("*", "struct(album_name, track_name, artist_name) AS song").groupBy("country", "fav_genre").agg(
+        {"song": "collect_set", "artist_name": "collect_set"}).collect()
+    got = {(r.country, r.fav_genre): (r.n_songs, r.n_artists) for r in country_genre_counts(tables).collect()}
+    assert got == {(r[0], r[1]): (len(r["collect_set(song)"]), len(r["collect_set(artist_name)"])) for r in want}
+    assert got["C", "Pop"] == (3, 1) and got[None, None] == (1, 0)
