@@ -74,9 +74,20 @@ def read_csv_with_tokens(spark: SparkSession, path: str, schema: StructType, nul
     return cells.select(*map(value, schema.fields))
 
 
-def write_json_records(df: DataFrame, path: str) -> None:
-    """One JSON object per row, NULL fields written as ``null``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+#: Rows of a compressed file, at most; readers can't share out the rows of one.
+COMPRESSED_FILE_ROWS = 1_000_000
+
+
+def write_json_records(df: DataFrame, path: str, compressed: bool = False) -> None:
+    """One JSON object per row, NULL fields written as ``null``.
+
+    ``compressed`` writes gzip files.  Every record repeats the field names, so
+    plain text takes many times the room.
+    """
+    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    if compressed:
+        writer = writer.option("compression", "gzip").option("maxRecordsPerFile", COMPRESSED_FILE_ROWS)
+    writer.json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV and JSON sinks keep every value, NULLs and awkward text included."""
 
+import gzip
 import json
 import os
 
@@ -38,3 +39,13 @@ def test_json_records_keep_nulls(spark, tmp_path):
     assert "track_name" in t3 and t3["track_name"] is None
     assert sorted(tuple(r) for r in sinks.read_json_records(spark, path, TRACKS).collect()) == \
         sorted(tuple(r) for r in df.collect())
+
+
+def test_compressed_json_records_are_small_and_whole(spark, tmp_path):
+    df = spark.range(5000).selectExpr("cast(id AS string) AS track_id", "cast(NULL AS string) AS track_name").coalesce(1)
+    for compressed in (False, True):
+        sinks.write_json_records(df, str(tmp_path / str(compressed)), compressed=compressed)
+    (plain,), (packed,) = (list((tmp_path / name).glob("part-*")) for name in ("False", "True"))
+    assert packed.stat().st_size < plain.stat().st_size / 5
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert sinks.read_json_records(spark, str(tmp_path / "True"), df.schema).exceptAll(df).isEmpty()
