@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: PNG colour types by number of channels.
 COLOUR_TYPES = {1: 0, 3: 2, 4: 6}
+#: Splits of image files that one task reads.  Spark counts a small file as 4 MB, so its own splits hold few images.
+SPLITS_PER_TASK = 32
 
 
 def png_bytes(data: bytes, height: int, width: int, n_channels: int) -> bytes:
@@ -81,6 +83,8 @@ def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "file_name string, class_name string, label int, height int, width int, "
                                          "n_channels int, data binary")
     found = spark.read.format("image").option("recursiveFileLookup", True).load(f"{path.rstrip('/')}/*/")
+    tasks = max(4 * spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // SPLITS_PER_TASK)
+    found = found.coalesce(tasks)
     # the source gives addresses, in which a plus sign stands for itself
     plain = F.regexp_replace("image.origin", r"^[^:/]+:(//[^/]*)?", "")
     parts = F.transform(F.split(plain, "/"), lambda part: F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))))

@@ -28,6 +28,19 @@ def test_images_come_back_from_their_folders(spark):
     assert got == [(r[0], r[1], order.index(r[1]), *r[2:]) for r in rows]
 
 
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    images = spark.range(200).selectExpr("id image_id", "1 height", "1 width", "1 n_channels", "unhex('07') data", "'a' class")
+    write_image_folder(images, str(tmp_path), F.col("class"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # a split for each file
+    try:
+        loaded = read_image_folder(spark, str(tmp_path))
+        assert loaded.rdd.getNumPartitions() == min(200, 4 * spark.sparkContext.defaultParallelism)
+        assert loaded.count() == 200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_landed_images_load_from_folders_unchanged(spark):
     loaded = grain.grain_folder_load_job(spark, data_dir("sf0.001"))
     raw = landed.grain_images(spark, data_dir("sf0.001")).select("image_id", "height", "width", "n_channels", "data")
