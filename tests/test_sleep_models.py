@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from loomstat.operators.classify import exact_split
 from loomstat.plans import sleep
 
 
@@ -83,6 +84,35 @@ def test_split_comparison_uses_ten_folds():
     assert inspect.signature(sleep.split_comparison).parameters["k"].default == 10
 
 
+def test_folds_are_fitted_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id person_id", "'train' split", "rand(1) x", "cast(id % 2 as int) target")
+    tasks = []
+
+    class Perfect:
+        def score(self, held_out):
+            return held_out.withColumn("predicted", F.col("target"))
+
+    def fit(kind, train, *rest):
+        tasks.append(train.rdd.getNumPartitions())
+        return Perfect()
+
+    monkeypatch.setattr(sleep, "_fit", fit)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # stored rows come back in many splits
+    try:
+        out = sleep.cross_val_accuracy(rows, k=2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks == [1] * 6 and {r.accuracy for r in out.collect()} == {1.0}
+
+
+def test_many_split_rows_are_not_broadcast(spark, capsys):
+    rows = spark.range(150_000)
+    rows.join(exact_split(rows, "id", 0.2, 0.1, 1), "id").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
+    assert "SortMergeJoin" in joins[0]
+
+
 def test_encoded_correlation_matches_pandas(spark):
     enc = sleep.one_hot(sleep._cleaned(spark, data_dir("sf0.01")))
     got = {(r.x, r.y): r.r for r in sleep.encoded_correlation(enc).collect()}
